@@ -89,8 +89,9 @@ def admit(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(admitted: DataFrame) -> DataFrame:
-    """One outcome per landing row: code, status, form and response ids, message."""
+def outcomes(admitted: DataFrame, *extra) -> DataFrame:
+    """One outcome per landing row: code, status, form and response ids, message,
+    followed by any extra columns of the admitted rows."""
     named = F.col("error").isNull()
     return admitted.select(
         "seq",
@@ -99,6 +100,7 @@ def outcomes(admitted: DataFrame) -> DataFrame:
         F.when(named, F.col("form_id")).otherwise(F.lit("")).alias("form_id"),
         F.when(named, F.col("stored_response_id")).otherwise(F.lit("")).alias("response_id"),
         "message",
+        *extra,
     )
 
 

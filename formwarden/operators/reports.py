@@ -18,11 +18,10 @@ from formwarden.sources.layer_store import stored_fields
 
 def _value_shares(rows: DataFrame, keys, value: str = "value") -> DataFrame:
     counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("answers"))
-    totals = counts.groupBy(*keys).agg(F.sum("answers").alias("_total"))
-    cond = [counts[k].eqNullSafe(totals[k]) for k in keys]
+    totals = counts.groupBy(*[F.col(k).alias("_t_" + k) for k in keys]).agg(F.sum("answers").alias("_total"))
+    cond = [F.col(k).eqNullSafe(F.col("_t_" + k)) for k in keys]
     return counts.join(totals, cond, "inner").select(
-        *[counts[k] for k in keys], counts[value], counts["answers"],
-        (counts["answers"] / totals["_total"]).alias("share"),
+        *keys, value, "answers", (F.col("answers") / F.col("_total")).alias("share"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,12 +30,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Jobs that must cut lineage or keep progress write below it. The setting is
-    read from the session; the library never invents one.
+    read from the session. Only a single-machine (local) session without the
+    setting falls back to a scratch folder; anywhere else the job fails.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a scratch folder of its own.
+        path = tempfile.mkdtemp(prefix="formwarden-")
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+    else:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store prefix) before running stateful jobs"
