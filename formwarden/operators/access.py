@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import explode_indexed, inline_rows
 from formwarden.sources.listings import assignments
 
 DEFAULT_ALLOWED_GROUP = "IT-Admins"
@@ -39,7 +40,7 @@ def _with_violations(listings: DataFrame, allowed_group: str, service_id: str) -
 def access_violations(listings: DataFrame, allowed_group: str = DEFAULT_ALLOWED_GROUP,
                       service_id: str = DEFAULT_SERVICE_ID) -> DataFrame:
     """One row per assignment that breaks the access policy, with the reason."""
-    return _with_violations(listings, allowed_group, service_id).select("workspace_id", F.inline("violations"))
+    return inline_rows(_with_violations(listings, allowed_group, service_id), "violations", ["workspace_id"])
 
 
 def access_audit(listings: DataFrame, now, allowed_group: str = DEFAULT_ALLOWED_GROUP,
@@ -93,7 +94,7 @@ def access_alert_digest(audit: DataFrame) -> DataFrame:
         )
     )
     lines = F.when(F.col("is_compliant"), passed).otherwise(F.concat(warnings, summary))
-    return audit.select("workspace_id", F.posexplode(lines).alias("line", "l")).select(
+    return explode_indexed(audit, lines, ["workspace_id"], pos="line", item="l").select(
         "workspace_id", F.col("line").cast("int").alias("line"), F.col("l.level").alias("level"),
         F.col("l.message").alias("message"),
     )

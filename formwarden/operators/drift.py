@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import explode_indexed
 from formwarden.functions.text import iso_utc_text
 from formwarden.sources.listings import live_questions
 
@@ -75,9 +76,7 @@ def form_changes(resolved: DataFrame, listings: DataFrame) -> DataFrame:
 
 def schema_drift_check(resolved: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per detected change: added, then removed, then renamed, per form."""
-    return form_changes(resolved, listings).select(
-        "form_id", F.posexplode("changes").alias("position", "c")
-    ).select("form_id", F.col("position").cast("int").alias("position"), *[F.col("c." + k).alias(k) for k in CHANGE_FIELDS])
+    return explode_indexed(form_changes(resolved, listings), "changes", ["form_id"], pos="position", item="c").select("form_id", F.col("position").cast("int").alias("position"), *[F.col("c." + k).alias(k) for k in CHANGE_FIELDS])
 
 
 def drift_report(resolved: DataFrame, listings: DataFrame, now) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import explode_indexed
 from formwarden.functions.deid import apply_rule
 from formwarden.sources.registry import join_dimension, rule_map
 
@@ -164,7 +165,7 @@ def curated_layer_rows(admitted: DataFrame) -> DataFrame:
 
 def deidentified_answers(admitted: DataFrame) -> DataFrame:
     """One row per answer of each accepted response with its rule, raw and de-identified value."""
-    ok = accepted(admitted).select("seq", "form_id", "rules", F.posexplode("answers").alias("pos", "a"))
+    ok = explode_indexed(accepted(admitted), "answers", ["seq", "form_id", "rules"], item="a")
     r = _rule(F.col("rules"), F.col("a.question_id"))
     return ok.select(
         "seq",
@@ -182,9 +183,7 @@ def deidentified_answers(admitted: DataFrame) -> DataFrame:
 
 def answers_with_rules(admitted: DataFrame) -> DataFrame:
     """Accepted answers in long form with their rule struct (null when unregistered)."""
-    ok = accepted(admitted).select(
-        "seq", "received_at", "form_id", "rules", F.posexplode("answers").alias("pos", "a")
-    )
+    ok = explode_indexed(accepted(admitted), "answers", ["seq", "received_at", "form_id", "rules"], item="a")
     return ok.select(
         "seq",
         "received_at",

@@ -19,6 +19,7 @@ from formwarden.functions.text import (
     url_form_id,
     variant_text,
 )
+from formwarden.functions.arrays import inline_rows
 from formwarden.operators.ordering import ordered_position
 from formwarden.sources.registry import FIELD_KEYS, join_dimension
 
@@ -391,7 +392,8 @@ def registry_validate(registry: DataFrame, table_pattern: str = TABLE_NAME_PATTE
 
     field_level = F.flatten(F.transform(fields, field_rules))
     all_rules = F.filter(F.concat(form_level, field_level), lambda x: x.isNotNull())
-    return r.select("seq", "form_id", F.inline(all_rules)).select("seq", "form_id", "question_id", "rule", "detail")
+    return inline_rows(r.select("seq", "form_id", all_rules.alias("_v")), "_v", ["seq", "form_id"]).select(
+        "seq", "form_id", "question_id", "rule", "detail")
 
 
 def registry_rows(resolved: DataFrame) -> DataFrame:

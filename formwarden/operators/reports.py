@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import inline_rows
 from formwarden.functions.text import parse_iso_utc
 from formwarden.sources.layer_store import stored_fields
 
@@ -32,7 +33,7 @@ def answer_breakdown(normalized: DataFrame) -> DataFrame:
 
 def answer_distribution(curated_rows: DataFrame) -> DataFrame:
     """Count and share of each de-identified value per form and field."""
-    fields = curated_rows.select("form_id", F.inline("fields")).select("form_id", "field_name", "value")
+    fields = inline_rows(curated_rows, "fields", ["form_id"]).select("form_id", "field_name", "value")
     return _value_shares(fields, ["form_id", "field_name"])
 
 

@@ -177,7 +177,7 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     """Batch ingest into raw, curated, dead-letter and outcome tables; returns the outcomes."""
     out = new_run_dir(spark, "ingest")
     run_ingest(
-        spark, read_table(spark, root, "landing"), common.registry(spark, root),
+        spark, read_table(spark, root, "landing", spread=True), common.registry(spark, root),
         f"{out}/raw", f"{out}/curated", f"{out}/deadletter", f"{out}/outcomes",
     )
     return spark.read.parquet(f"{out}/outcomes").select(*ingest.OUTCOME_COLUMNS)
@@ -285,7 +285,7 @@ def department_scope(spark: SparkSession, root: str, departments=None, field: st
 def _ingested(spark: SparkSession, root: str):
     out = new_run_dir(spark, "ingest")
     adm_root = {k: f"{out}/{k}" for k in ("raw", "curated", "deadletter", "outcomes")}
-    run_ingest(spark, read_table(spark, root, "landing"), common.registry(spark, root),
+    run_ingest(spark, read_table(spark, root, "landing", spread=True), common.registry(spark, root),
                adm_root["raw"], adm_root["curated"], adm_root["deadletter"], adm_root["outcomes"])
     return adm_root
 

@@ -19,7 +19,7 @@ def registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed(spark: SparkSession, root: str) -> DataFrame:
-    return parse_submissions(read_table(spark, root, "landing"))
+    return parse_submissions(read_table(spark, root, "landing", spread=True))
 
 
 def admitted(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,12 @@ VALIDATION_ERRORS = (
 )
 
 
+def starts_with_brace(body):
+    """The first non-blank character is '{' (only the head of a long body is scanned)."""
+    head = F.regexp_replace(F.substring(body, 1, 256), r"^\s+", "")
+    return F.when(head != "", F.substring(head, 1, 1) == "{").otherwise(body.rlike(r"^\s*\{"))
+
+
 def _present(v):
     """Key present in the object (a JSON null still counts as present)."""
     return v.isNotNull()
@@ -65,7 +71,7 @@ def validate_bodies(landing: DataFrame) -> DataFrame:
     v = F.try_parse_json("body")
     df = landing.withColumn("v", v)
     v = F.col("v")
-    is_object = v.isNotNull() & F.col("body").rlike(r"^\s*\{")
+    is_object = v.isNotNull() & starts_with_brace(F.col("body"))
     fid = F.variant_get(v, "$.form_id", "variant")
     answers = F.variant_get(v, "$.answers", "variant")
     answer_items = F.try_variant_get(v, "$.answers", "array<variant>")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import inline_rows
 from formwarden.functions.text import json_text, parse_iso_utc
 
 LEGACY_COLUMNS = (
@@ -36,15 +37,17 @@ def stored_fields(fields_json):
 
 def raw_layer_normalize(layer: DataFrame) -> DataFrame:
     """One row per stored answer, the inverse of the layer writer."""
-    return layer.select(
+    rows = layer.select(
         "form_id",
         "target_table",
         "response_id",
         "respondent_email",
         parse_iso_utc(F.col("submitted_at")).alias("submitted_at"),
         parse_iso_utc(F.col("ingested_at")).alias("ingested_at"),
-        F.inline(stored_fields(F.col("fields_json"))),
+        stored_fields(F.col("fields_json")).alias("_fields"),
     )
+    keep = ["form_id", "target_table", "response_id", "respondent_email", "submitted_at", "ingested_at"]
+    return inline_rows(rows, "_fields", keep)
 
 
 def layer_snapshot(layer: DataFrame, as_of) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import inline_rows
+
 QUESTION_LIST = "struct<value: array<struct<id:string,title:string,type:string>>>"
 ASSIGNMENT_LIST = (
     "struct<value: array<struct<principal: struct<id:string,type:string,displayName:string>, role:string>>>"
@@ -47,9 +49,7 @@ def live_questions(listings: DataFrame) -> DataFrame:
 def live_question_scan(listings: DataFrame) -> DataFrame:
     """One row per live question of each fetched form; one row per failed fetch."""
     lq = live_questions(listings)
-    ok = lq.where(F.col("fetch_class") == "ok").select(
-        "form_id", F.inline("questions"), "fetch_class"
-    )
+    ok = inline_rows(lq.where(F.col("fetch_class") == "ok"), "questions", ["form_id", "fetch_class"])
     failed = lq.where(F.col("fetch_class") != "ok").select(
         "form_id",
         F.lit(None).cast("int").alias("pos"),
@@ -82,4 +82,4 @@ def assignments(listings: DataFrame) -> DataFrame:
 
 def role_assignment_scan(listings: DataFrame) -> DataFrame:
     """One row per role assignment of each workspace."""
-    return assignments(listings).select("workspace_id", F.inline("assignments"))
+    return inline_rows(assignments(listings), "assignments", ["workspace_id"])
