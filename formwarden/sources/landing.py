@@ -68,8 +68,10 @@ def _answer_item_not_text(x):
 
 def validate_bodies(landing: DataFrame) -> DataFrame:
     """Add the parsed body `v` and the first validation failure `error` (null when valid)."""
-    v = F.try_parse_json("body")
-    df = landing.withColumn("v", v)
+    # The parsed value comes out of a one-row generator. Predicates written
+    # later on parsed fields can then be pushed down only as far as this
+    # value, never into the parse itself, so each body is parsed once.
+    df = landing.select(*landing.columns, F.inline_outer(F.array(F.struct(F.try_parse_json("body").alias("v")))))
     v = F.col("v")
     is_object = v.isNotNull() & starts_with_brace(F.col("body"))
     fid = F.variant_get(v, "$.form_id", "variant")
