@@ -116,11 +116,13 @@ def form_name_derive(requests: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def _first_registrations(valid: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The first valid request by seq for each form id not yet in the registry."""
+def _first_registrations(valid: DataFrame, resolved: DataFrame, by_arrival: bool = False) -> DataFrame:
+    """The first valid request for each form id not yet in the registry: by seq,
+    or by (received_at, seq) when requests are replayed in arrival order."""
     unseen = valid.join(resolved.select("form_id"), "form_id", "left_anti")
+    order = F.struct("received_at", "seq") if by_arrival else F.col("seq")
     return unseen.groupBy("form_id").agg(
-        F.min_by(F.struct("seq", "has_phi", "new_form_name", "new_target_table", "received_at"), F.col("seq"))
+        F.min_by(F.struct("seq", "has_phi", "new_form_name", "new_target_table", "received_at"), order)
         .alias("first")
     ).select(
         "form_id",
@@ -268,7 +270,7 @@ def registry_lifecycle_replay(registry_resolved: DataFrame, registrations: DataF
     """
     intake = derived_names(registration_intake(registrations))
     valid = intake.where(F.col("intake_error").isNull())
-    first = _first_registrations(valid, registry_resolved)
+    first = _first_registrations(valid, registry_resolved, by_arrival=True)
     state = form_phi_profile(registry_resolved)
     start = state.select(
         "form_id",
@@ -310,20 +312,25 @@ def registry_lifecycle_replay(registry_resolved: DataFrame, registrations: DataF
 
 # --------------------------------------------------------- listing and removal
 
-def registry_listing(resolved: DataFrame, flows: DataFrame, flow_prefix: str = "Form delivery - ") -> DataFrame:
-    """Forms in registry order with id shortened to 30 characters, field count and flow state."""
+def flow_states(resolved: DataFrame, flows: DataFrame, flow_prefix: str = "Form delivery - ") -> DataFrame:
+    """Per form: the state of the flow named flow_prefix + form_name (the one listed
+    last when several share the name), else 'Not deployed'."""
     listed = flows.select("display_name", "state", F.monotonically_increasing_id().alias("_order"))
-    last_state = listed.groupBy("display_name").agg(F.max_by("state", F.col("_order")).alias("flow_state"))
-    rows = resolved.select(
-        "seq", "form_id", "form_name", "target_table", "status", "field_count",
-        F.concat(F.lit(flow_prefix), F.col("form_name")).alias("_flow"),
-    )
+    last_state = listed.groupBy("display_name").agg(F.max_by("state", F.col("_order")).alias("_state"))
+    rows = resolved.select("form_id", F.concat(F.lit(flow_prefix), F.col("form_name")).alias("_flow"))
     joined = rows.join(last_state, rows["_flow"] == last_state["display_name"], "left")
+    return joined.select("form_id", F.coalesce("_state", F.lit("Not deployed")).alias("flow_state"))
+
+
+def registry_listing(resolved: DataFrame, flows: DataFrame, flow_prefix: str = "Form delivery - ") -> DataFrame:
+    """Forms in registry order with id shortened to 30 characters, field count and flow state."""
+    rows = resolved.select("seq", "form_id", "form_name", "target_table", "status", "field_count")
+    joined = rows.join(flow_states(resolved, flows, flow_prefix), "form_id", "left")
     short = F.when(F.char_length("form_id") > 30, F.concat(F.substring("form_id", 1, 30), F.lit("...")))\
         .otherwise(F.col("form_id"))
     positioned = ordered_position(joined.select(
         "seq", "form_id", short.alias("id_short"), "form_name", "target_table", "status",
-        F.col("field_count").alias("fields"), F.coalesce("flow_state", F.lit("Not deployed")).alias("flow_state"),
+        F.col("field_count").alias("fields"), "flow_state",
     ), ["seq"])
     return positioned.select("position", "form_id", "id_short", "form_name", "target_table", "status", "fields",
                              "flow_state")

@@ -478,13 +478,15 @@ def form_overview(spark: SparkSession, root: str) -> DataFrame:
     """One operational row per registered form."""
     resolved = common.registry(spark, root)
     adm = common.admitted(spark, root)
-    listing = registry_ops.registry_listing(resolved, read_table(spark, root, "flows"))
-    traffic = ingest.outcomes(adm, "received_at").where(F.col("form_id") != "").groupBy("form_id").agg(
-        F.count_if(F.col("status_code") == 200).alias("accepted"),
-        F.count_if(F.col("status_code") != 200).alias("rejected"),
-        F.max(F.when(F.col("status_code") == 200, F.col("received_at"))).alias("last_received"),
+    listing = registry_ops.flow_states(resolved, read_table(spark, root, "flows"))
+    ok = F.col("status_code") == 200
+    unregistered = F.size(F.filter("answers", lambda a: F.try_element_at(F.col("rules"), a["question_id"]).isNull()))
+    traffic = adm.where(F.col("error").isNull()).groupBy("form_id").agg(
+        F.count_if(ok).alias("accepted"),
+        F.count_if(~ok).alias("rejected"),
+        F.max(F.when(ok, F.col("received_at"))).alias("last_received"),
+        F.sum(F.when(ok, unregistered)).alias("quarantined"),
     )
-    quarantined = ingest.field_quarantine(adm).groupBy("form_id").agg(F.sum("answers").alias("quarantined"))
     fl = read_table(spark, root, "form_listings")
     fetch = listings.live_questions(fl).select("form_id", "fetch_class")
     changes = drift.schema_drift_check(resolved, fl).groupBy("form_id").agg(F.count(F.lit(1)).alias("drift_changes"))
@@ -493,7 +495,6 @@ def form_overview(spark: SparkSession, root: str) -> DataFrame:
         resolved.select("form_id", "status", "field_count", "has_phi")
         .join(listing.select("form_id", "flow_state"), "form_id", "left")
         .join(traffic, "form_id", "left")
-        .join(quarantined, "form_id", "left")
         .join(fetch, "form_id", "left")
         .join(changes, "form_id", "left")
         .select(
