@@ -335,7 +335,7 @@ def retention_sweep(spark: SparkSession, root: str, months: int | None = None, n
     swept = layer_store.retention_sweep(layer, now, months)
     out = new_run_dir(spark, "retention")
     swept.write.mode("errorifexists").partitionBy("expired").parquet(out)
-    return spark.read.parquet(out).select(*layer_store.LEGACY_COLUMNS, "expired")
+    return spark.read.parquet(out).select(*layer_store.LEGACY_COLUMNS, F.col("expired").cast("boolean"))
 
 
 def layer_schema_merge(spark: SparkSession, root: str) -> DataFrame:
