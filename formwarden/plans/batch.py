@@ -309,12 +309,12 @@ def pilot_acceptance(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_layer_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Stored answers, one row each."""
-    return layer_store.raw_layer_normalize(read_table(spark, root, "raw_layer"))
+    return layer_store.raw_layer_normalize(read_table(spark, root, "raw_layer", spread=True))
 
 
 def layer_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The raw layer as it stood at as_of, written as its own table and read back."""
-    layer = read_table(spark, root, "raw_layer")
+    layer = read_table(spark, root, "raw_layer", spread=True)
     as_of = as_of or common.as_of(layer.select(F.try_to_timestamp("ingested_at").alias("t")), "t")
     out = f"{new_run_dir(spark, 'snapshot')}/raw_layer"
     layer_store.layer_snapshot(layer, as_of).write.mode("errorifexists").parquet(out)
@@ -329,7 +329,7 @@ def retention_sweep(spark: SparkSession, root: str, months: int | None = None, n
     are written as a new version of the layer; expired rows go to their own
     table for disposal.
     """
-    layer = read_table(spark, root, "raw_layer")
+    layer = read_table(spark, root, "raw_layer", spread=True)
     months = months or int(spark.conf.get("formwarden.retention.months", str(DEFAULT_RETENTION_MONTHS)))
     now = now or common.as_of(layer.select(F.try_to_timestamp("ingested_at").alias("t")), "t")
     swept = layer_store.retention_sweep(layer, now, months)
@@ -340,7 +340,7 @@ def retention_sweep(spark: SparkSession, root: str, months: int | None = None, n
 
 def layer_schema_merge(spark: SparkSession, root: str) -> DataFrame:
     """Legacy and current layer rows read as one table in the current layout."""
-    legacy = layer_store.legacy_to_current(read_table(spark, root, "raw_layer"))
+    legacy = layer_store.legacy_to_current(read_table(spark, root, "raw_layer", spread=True))
     current = ingest.raw_layer_rows(common.admitted(spark, root)).withColumn(
         "ingested_at", F.lit(None).cast("timestamp")
     )
@@ -350,7 +350,7 @@ def layer_schema_merge(spark: SparkSession, root: str) -> DataFrame:
 def curated_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Curated rows regenerated from the stored raw layer under today's rules,
     written as a new curated version partitioned by target_table."""
-    rebuilt = audits.curated_rebuild(read_table(spark, root, "raw_layer"), common.registry(spark, root))
+    rebuilt = audits.curated_rebuild(read_table(spark, root, "raw_layer", spread=True), common.registry(spark, root))
     out = new_run_dir(spark, "curated_rebuild")
     rebuilt.write.mode("errorifexists").partitionBy("target_table").parquet(out)
     return spark.read.parquet(out).select(
@@ -360,29 +360,29 @@ def curated_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def response_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows, responses and respondents per form."""
-    return reports.response_counts(read_table(spark, root, "raw_layer"))
+    return reports.response_counts(read_table(spark, root, "raw_layer", spread=True))
 
 
 def distinct_respondents_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct respondents per form."""
-    return reports.distinct_respondents_approx(read_table(spark, root, "raw_layer"))
+    return reports.distinct_respondents_approx(read_table(spark, root, "raw_layer", spread=True))
 
 
 def response_trend(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
     """Stored responses per form per period."""
-    return reports.response_trend(read_table(spark, root, "raw_layer"), grain)
+    return reports.response_trend(read_table(spark, root, "raw_layer", spread=True), grain)
 
 
 def answer_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of each stored answer per form and field."""
-    return reports.answer_breakdown(layer_store.raw_layer_normalize(read_table(spark, root, "raw_layer")))
+    return reports.answer_breakdown(layer_store.raw_layer_normalize(read_table(spark, root, "raw_layer", spread=True)))
 
 
 def responses_wide(spark: SparkSession, root: str, form_id: str | None = None, since=None, until=None,
                    answer_filters=None) -> DataFrame:
     """One row per stored response of a form (default: the form with most stored rows),
     one column per registered field."""
-    layer = read_table(spark, root, "raw_layer")
+    layer = read_table(spark, root, "raw_layer", spread=True)
     resolved = common.registry(spark, root)
     if form_id is None:
         top = (
@@ -397,7 +397,7 @@ def responses_wide(spark: SparkSession, root: str, form_id: str | None = None, s
 
 def delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Submit-to-store delay and request error rate per stored form."""
-    return audits.delivery_scorecard(read_table(spark, root, "raw_layer"), read_table(spark, root, "request_log"))
+    return audits.delivery_scorecard(read_table(spark, root, "raw_layer", spread=True), read_table(spark, root, "request_log"))
 
 
 # ------------------------------------------------------------------- telemetry
