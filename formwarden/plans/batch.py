@@ -268,7 +268,9 @@ def curated_leak_audit(spark: SparkSession, root: str) -> DataFrame:
 def audit_sample(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Repeatable sample of curated rows for manual review."""
     adm = common.admitted(spark, root)
-    return audits.audit_sample(ingest.curated_layer_rows(adm), adm.select("seq", "response_id"), n)
+    body_id = F.coalesce(F.col("response_id"), F.lit(""))
+    given = adm.where((body_id != "") & ~body_id.startswith("raw-"))
+    return audits.audit_sample(ingest.curated_layer_rows(given), n)
 
 
 def department_scope(spark: SparkSession, root: str, departments=None, field: str = "department") -> DataFrame:

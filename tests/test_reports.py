@@ -114,3 +114,56 @@ def test_audit_sample_is_repeatable_and_minimal(spark):
     assert a == b and len(a) == 20
     keys = [r[3] for r in a]
     assert keys == sorted(keys)
+
+
+def test_exact_percentile_matches_builtin_on_skewed_groups(spark):
+    from formwarden.operators.ordering import exact_percentile
+
+    # Made-up values: one group holds most rows, others are tiny, one has ties.
+    rows = [("hot", float(i % 997) + i / 10000.0) for i in range(20000)] + [("one", 5.0)] + \
+           [("two", 1.0), ("two", 3.0)] + [("ties", 2.0)] * 7 + [("ties", 9.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    got = {r["k"]: r["p"] for r in exact_percentile(df, "k", "v", 0.95, "p").collect()}
+    want = {r["k"]: r["p"] for r in df.groupBy("k").agg(F.percentile("v", 0.95).alias("p")).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert abs(got[k] - want[k]) < 1e-9
+
+
+def test_reconciliation_matches_brute_force(spark, scratch_dir):
+    from formwarden.operators import audits
+    from formwarden.plans.ingest_job import read_layer, run_ingest
+
+    adm = common.admitted(spark, ROOT)
+    paths = [f"{scratch_dir}/{k}" for k in ("raw", "cur", "dead", "out")]
+    run_ingest(spark, read_table(spark, ROOT, "landing"), common.registry(spark, ROOT), *paths)
+    stored = read_layer(spark, paths[0])
+    # Made-up damage for the test: drop one stored response, store another twice, alter a third.
+    ids = [r["response_id"] for r in stored.select("response_id").distinct().orderBy("response_id").limit(3).collect()]
+    first = F.col("response_id") == ids[0]
+    twice = stored.where(F.col("response_id") == ids[1])
+    altered = stored.where(F.col("response_id") == ids[2]).withColumn(
+        "fields", F.transform("fields", lambda f: f.withField("value", F.concat(f["value"], F.lit("!")))))
+    damaged = stored.where(~first & (F.col("response_id") != ids[2])).unionByName(twice).unionByName(altered)
+
+    src = {}
+    for r in adm.where("status_code = 200").select("form_id", "response_id", "answers").collect():
+        if r["response_id"]:
+            src.setdefault((r["form_id"], r["response_id"]), set()).add(
+                tuple((a["question_id"], a["answer"]) for a in r["answers"]))
+    st = {}
+    for r in damaged.select("form_id", "response_id", "fields").collect():
+        st.setdefault((r["form_id"], r["response_id"]), []).append(
+            tuple((f["question_id"], f["value"]) for f in r["fields"]))
+    want = {}
+    for key in set(src) | set(st):
+        w = want.setdefault(key[0], [0, 0, 0, 0, 0, 0])
+        w[0] += key in src
+        w[1] += key in st
+        w[2] += len(st.get(key, []))
+        w[3] += key in src and key not in st
+        w[4] += len(st.get(key, [])) > 1
+        w[5] += key in st and any(s not in src.get(key, set()) for s in st[key])
+    got = {r["form_id"]: list(r)[1:] for r in audits.ingest_reconciliation(adm, damaged).collect()}
+    assert got == want
+    assert sum(v[3] for v in want.values()) >= 1 and sum(v[5] for v in want.values()) >= 1
