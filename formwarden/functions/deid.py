@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 REDACTED = "[REDACTED]"
 GENERALIZED = "[GENERALIZED]"
 
-# The methods the ingest path applies; anything else leaves the value as is.
-CORE_METHODS = ("hash", "redact", "generalize")
-
 # A value that starts with a year and month, e.g. 2024-01-15 or 2024-01.
 _YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}"
 # An integer after trimming white space (Unicode white space counts), sign allowed.

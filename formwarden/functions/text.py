@@ -38,11 +38,6 @@ def strip_unicode(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def variant_type(v: Column) -> Column:
-    """The JSON type of a variant value: STRING, BIGINT, BOOLEAN, OBJECT<...>, VOID for null."""
-    return F.schema_of_variant(v)
-
-
 def variant_text(v: Column) -> Column:
     """A JSON value as answer text: null -> '', text as is, true/false -> 'True'/'False',
     numbers as written, arrays and objects as compact JSON."""

@@ -17,8 +17,6 @@ from formwarden.sources.registry import join_dimension, rule_map
 
 OUTCOME_COLUMNS = ("seq", "status_code", "status", "form_id", "response_id", "message")
 
-LAYER_FIELD_TYPE = "array<struct<pos:int,question_id:string,field_name:string,value:string>>"
-
 
 def derived_response_id(body):
     """A response id for bodies that carry none: UUID-shaped text taken from the
@@ -132,9 +130,6 @@ def _positioned(answers, rules, deidentify: bool):
     return F.transform(answers, one)
 
 
-_LAYER_HEAD = ("seq",)
-
-
 def _layer_select(df: DataFrame, fields) -> DataFrame:
     return df.select(
         "seq",

@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from formwarden.functions.deid import GENERALIZED, band, trimmed_integer
 from formwarden.operators.ingest import answers_with_rules
 
-# Granularities each field type accepts.
-GRANULARITIES = {
-    "date": ("year", "quarter", "month"),
-    "age": ("decade", "range_5"),
-    "postal": ("prefix_3", "prefix_4"),
-}
 # The granularity a quasi-identifier gets when its rule names none.
 DEFAULT_GRANULARITY = {"date": "month", "age": "decade", "postal": "prefix_3"}
 
@@ -138,7 +132,9 @@ def sensitivity_rules(resolved: DataFrame, link_records: bool = True) -> DataFra
         F.when(s.isin("direct_identifier", "quasi_identifier"), F.lit(True))
         .when(s == "non_sensitive", F.lit(False))
     )
-    default_gran = F.when(ftype == "date", "month").when(ftype == "age", "decade").when(ftype == "postal", "prefix_3")
+    default_gran = F.lit(None).cast("string")
+    for t, g in DEFAULT_GRANULARITY.items():
+        default_gran = F.when(ftype == t, F.lit(g)).otherwise(default_gran)
     existing = F.col("f.deid_method")
     return f.select(
         "form_id",

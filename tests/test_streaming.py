@@ -99,3 +99,32 @@ def test_window_alerts_equal_batch(spark):
         F.count(F.lit(1)).alias("requests"), F.avg("duration").alias("a"))
     expected5 = w5.where("a > 30000").select(F.col("w.start"), F.col("w.end"), "requests", "a")
     assert bag(streams.slow_execution_alert(spark, ROOT).collect()) == bag(expected5.collect())
+
+
+def test_stream_can_drop_retries(spark, scratch_dir):
+    from formwarden.operators import audits
+    from formwarden.sources.landing import parse_submissions
+
+    landing = read_table(spark, ROOT, "landing")
+    out = os.path.join(scratch_dir, "out")
+    ingest_stream(spark, _stream_of_landing(spark), lambda: resolve_registry(read_table(spark, ROOT, "registry")),
+                  out, drop_retries_within="3650 days")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    repeats = audits.retry_dedup(parse_submissions(landing)).agg(F.sum("duplicates")).first()[0]
+    assert repeats > 0
+    assert outcomes.count() == landing.count() - repeats
+
+
+def test_layer_views(spark, scratch_dir):
+    from formwarden.plans.ingest_job import register_layer_views, run_ingest
+
+    paths = [f"{scratch_dir}/{k}" for k in ("raw", "cur", "dead", "out")]
+    run_ingest(spark, read_table(spark, ROOT, "landing"), resolve_registry(read_table(spark, ROOT, "registry")),
+               *paths)
+    views = register_layer_views(spark, paths[0], "raw")
+    total = sum(spark.table(v).count() for v in views)
+    assert views and total <= spark.read.parquet(paths[0]).count()
+
+
+def _stream_of_landing(spark):
+    return file_stream(spark, ROOT, read_table(spark, ROOT, "landing").schema, glob="landing.parquet")
