@@ -354,7 +354,7 @@ def curated_rebuild(spark: SparkSession, root: str) -> DataFrame:
     written as a new curated version partitioned by target_table."""
     rebuilt = audits.curated_rebuild(read_table(spark, root, "raw_layer", spread=True), common.registry(spark, root))
     out = new_run_dir(spark, "curated_rebuild")
-    rebuilt.write.mode("errorifexists").partitionBy("target_table").parquet(out)
+    rebuilt.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(out)
     return spark.read.parquet(out).select(
         "target_table", "response_id", "form_id", "submitted_at", "respondent_email", "ingested_at", "fields"
     )

@@ -128,3 +128,16 @@ def test_layer_views(spark, scratch_dir):
 
 def _stream_of_landing(spark):
     return file_stream(spark, ROOT, read_table(spark, ROOT, "landing").schema, glob="landing.parquet")
+
+
+def test_ingest_stream_reads_registry_versions(spark, scratch_dir):
+    from formwarden.plans.registry_store import write_registry
+
+    store = os.path.join(scratch_dir, "registry")
+    write_registry(read_table(spark, ROOT, "registry"), store, None)
+    out = os.path.join(scratch_dir, "out")
+    ingest_stream(spark, _stream_of_landing(spark), store, out)
+    got = spark.read.parquet(f"{out}/outcomes").select(*ingest.OUTCOME_COLUMNS)
+    assert bag(got.collect()) == bag(batch.ingest_responses(spark, ROOT).collect())
+    pins = spark.read.parquet(f"{out}/registry_pins")
+    assert [r[0] for r in pins.select("version").distinct().collect()] == [0]
