@@ -286,24 +286,31 @@ def department_scope(spark: SparkSession, root: str, departments=None, field: st
 
 def _ingested(spark: SparkSession, root: str):
     out = new_run_dir(spark, "ingest")
-    adm_root = {k: f"{out}/{k}" for k in ("raw", "curated", "deadletter", "outcomes")}
+    paths = {k: f"{out}/{k}" for k in ("raw", "curated", "deadletter", "outcomes", "source_keys")}
     run_ingest(spark, read_table(spark, root, "landing", spread=True), common.registry(spark, root),
-               adm_root["raw"], adm_root["curated"], adm_root["deadletter"], adm_root["outcomes"])
-    return adm_root
+               paths["raw"], paths["curated"], paths["deadletter"], paths["outcomes"],
+               source_keys_root=paths["source_keys"])
+    return paths
+
+
+def _reconciled(spark: SparkSession, paths) -> DataFrame:
+    keys = spark.read.parquet(paths["source_keys"]).drop("batch_id")
+    return audits.reconcile(keys, read_layer(spark, paths["raw"]))
 
 
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Responses that should be stored against the raw layer as written and read back."""
-    paths = _ingested(spark, root)
-    stored = read_layer(spark, paths["raw"])
-    return audits.ingest_reconciliation(common.admitted(spark, root), stored)
+    """Responses that should be stored against the raw layer as written and read back.
+
+    The ingest job writes the layers and, from the same cached rows, the
+    content keys of what it accepted; the check compares the two tables."""
+    return _reconciled(spark, _ingested(spark, root))
 
 
 def pilot_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Pilot pass criteria per form."""
     paths = _ingested(spark, root)
     adm = common.admitted(spark, root)
-    recon = audits.ingest_reconciliation(adm, read_layer(spark, paths["raw"]))
+    recon = _reconciled(spark, paths)
     return audits.pilot_acceptance(ingest.outcomes(adm), recon, audits.curated_leak_audit(adm))
 
 

@@ -167,3 +167,14 @@ def test_reconciliation_matches_brute_force(spark, scratch_dir):
     got = {r["form_id"]: list(r)[1:] for r in audits.ingest_reconciliation(adm, damaged).collect()}
     assert got == want
     assert sum(v[3] for v in want.values()) >= 1 and sum(v[5] for v in want.values()) >= 1
+
+
+def test_reconciliation_from_job_keys_equals_direct(spark, scratch_dir):
+    from formwarden.operators import audits
+    from formwarden.plans.ingest_job import read_layer, run_ingest
+
+    paths = [f"{scratch_dir}/{k}" for k in ("raw", "cur", "dead", "out")]
+    run_ingest(spark, read_table(spark, ROOT, "landing"), common.registry(spark, ROOT), *paths)
+    direct = audits.ingest_reconciliation(common.admitted(spark, ROOT), read_layer(spark, paths[0]))
+    via_job = batch.ingest_reconciliation(spark, ROOT)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_job.collect()))
