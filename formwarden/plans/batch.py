@@ -286,10 +286,10 @@ def department_scope(spark: SparkSession, root: str, departments=None, field: st
 
 def _ingested(spark: SparkSession, root: str):
     out = new_run_dir(spark, "ingest")
-    paths = {k: f"{out}/{k}" for k in ("raw", "curated", "deadletter", "outcomes", "source_keys")}
+    paths = {k: f"{out}/{k}" for k in ("raw", "curated", "deadletter", "outcomes", "source_keys", "leaks")}
     run_ingest(spark, read_table(spark, root, "landing", spread=True), common.registry(spark, root),
                paths["raw"], paths["curated"], paths["deadletter"], paths["outcomes"],
-               source_keys_root=paths["source_keys"])
+               source_keys_root=paths["source_keys"], leaks_root=paths["leaks"])
     return paths
 
 
@@ -307,11 +307,21 @@ def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pilot_acceptance(spark: SparkSession, root: str) -> DataFrame:
-    """Pilot pass criteria per form."""
+    """Pilot pass criteria per form, from the tables one ingest run writes."""
     paths = _ingested(spark, root)
-    adm = common.admitted(spark, root)
-    recon = _reconciled(spark, paths)
-    return audits.pilot_acceptance(ingest.outcomes(adm), recon, audits.curated_leak_audit(adm))
+    outcomes = spark.read.parquet(paths["outcomes"])
+    leaks = _read_or_empty(spark, paths["leaks"], "form_id string")
+    return audits.pilot_acceptance(outcomes, _reconciled(spark, paths), leaks)
+
+
+def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A table written by a run, or an empty one when the run wrote no rows there."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], ddl)
+        raise
 
 
 # --------------------------------------------------------------- stored layers

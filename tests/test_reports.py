@@ -178,3 +178,18 @@ def test_reconciliation_from_job_keys_equals_direct(spark, scratch_dir):
     direct = audits.ingest_reconciliation(common.admitted(spark, ROOT), read_layer(spark, paths[0]))
     via_job = batch.ingest_reconciliation(spark, ROOT)
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_job.collect()))
+
+
+def test_pilot_acceptance_from_job_tables_equals_direct(spark, scratch_dir):
+    from formwarden.operators import audits
+    from formwarden.plans.ingest_job import read_layer, run_ingest
+
+    adm = common.admitted(spark, ROOT)
+    paths = [f"{scratch_dir}/{k}" for k in ("raw", "cur", "dead", "out")]
+    run_ingest(spark, read_table(spark, ROOT, "landing"), common.registry(spark, ROOT), *paths)
+    direct = audits.pilot_acceptance(ingest.outcomes(adm),
+                                     audits.ingest_reconciliation(adm, read_layer(spark, paths[0])),
+                                     audits.curated_leak_audit(adm))
+    got = batch.pilot_acceptance(spark, ROOT)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, got.collect()))
+    assert got.where("not passed").count() > 0
