@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from formwarden.functions.arrays import explode_indexed
 from formwarden.functions.deid import apply_rule
+from formwarden.sources.landing import parse_submissions
 from formwarden.sources.registry import join_dimension, rule_map
 
 OUTCOME_COLUMNS = ("seq", "status_code", "status", "form_id", "response_id", "message")
@@ -207,3 +208,21 @@ def layer_fields_json(fields):
     """The stored text form of a layer's fields: a JSON list of {field_name, value}."""
     return F.to_json(F.transform(fields, lambda f: F.struct(f["field_name"].alias("field_name"),
                                                             f["value"].alias("value"))))
+
+
+def replay_dead_letters(dead_letters: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Re-submit failed responses from the dead-letter table against a registry.
+
+    dead_letters: dead-letter rows (source, seq, received_at, status_code, body).
+    Each replayed response gets a fresh outcome next to the code it failed with,
+    so operators see which failures a registry change (an activation, a new
+    rule) has cleared.
+    """
+    failed = dead_letters.where(F.col("source") == "response").select(
+        "seq", "received_at", "body", F.col("status_code").alias("previous_status_code")
+    )
+    parsed = parse_submissions(failed.select("seq", "received_at", "body"))
+    again = outcomes(admit(parsed, resolved))
+    return again.join(failed.select("seq", "previous_status_code"), "seq").select(
+        "seq", "previous_status_code", *[c for c in OUTCOME_COLUMNS if c != "seq"]
+    )

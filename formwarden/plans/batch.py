@@ -18,6 +18,7 @@ from formwarden.plans.ingest_job import read_layer, run_ingest
 from formwarden.plans.registry_store import write_registry
 from formwarden.session import new_run_dir
 from formwarden.sources import layer_store, listings
+from formwarden.sources.registry import resolve_registry
 from formwarden.sources.tables import read_table
 
 DEFAULT_RETENTION_MONTHS = 84
@@ -298,6 +299,17 @@ def _reconciled(spark: SparkSession, paths) -> DataFrame:
     return audits.reconcile(keys, read_layer(spark, paths["raw"]))
 
 
+def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest landing, apply the activation requests to the registry, then replay
+    every failed response from the dead-letter table against the new registry."""
+    paths = _ingested(spark, root)
+    reg_raw = read_table(spark, root, "registry")
+    _, activated = registry_ops.activate_forms(read_table(spark, root, "activation_requests"),
+                                               common.registry(spark, root))
+    after = resolve_registry(registry_ops.apply_activations(reg_raw, activated))
+    return ingest.replay_dead_letters(spark.read.parquet(paths["deadletter"]), after)
+
+
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Responses that should be stored against the raw layer as written and read back.
 

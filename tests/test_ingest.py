@@ -118,3 +118,15 @@ def test_ingest_job_writes_layers_and_rerun_adds_nothing(spark, scratch_dir):
     expected = batch.raw_layer_rows(spark, root).select("seq", "fields")
     stored = read_layer(spark, paths[0]).select("seq", "fields")
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_dead_letter_replay_clears_failures_of_activated_forms(spark):
+    root = tables("sf0.01")
+    rows = batch.dead_letter_replay(spark, root).collect()
+    outcomes = batch.ingest_responses(spark, root)
+    assert len(rows) == outcomes.where("status_code <> 200").count()
+    assert all(r["previous_status_code"] != 200 for r in rows)
+    # Bodies that are not JSON stay rejected; some 403s of activated forms now pass.
+    assert all(r["status_code"] == 400 for r in rows if r["message"] == "Invalid JSON in request body")
+    cleared = [r for r in rows if r["previous_status_code"] == 403 and r["status_code"] == 200]
+    assert cleared
