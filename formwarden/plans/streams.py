@@ -52,17 +52,24 @@ def register_forms_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcomes").drop("batch_id")
 
 
-def _partials(spark: SparkSession, root: str, minutes: int) -> DataFrame:
+def _partials(spark: SparkSession, root: str, minutes: int, alert) -> DataFrame:
     out = new_run_dir(spark, f"windows_{minutes}m")
-    alerts.window_partials_stream(spark, _stream_of(spark, root, "request_log"), minutes, out)
-    return spark.read.parquet(out)
+    alerts.window_partials_stream(spark, _stream_of(spark, root, "request_log"), minutes, f"{out}/partials",
+                                  alert=alert, alerts_out=f"{out}/alerts")
+    return spark.read.parquet(f"{out}/partials")
 
 
 def failure_rate_alert(spark: SparkSession, root: str, max_rate: float = 0.05) -> DataFrame:
-    """15-minute windows in which more than 5% of requests failed."""
-    return alerts.failure_rate_alert(_partials(spark, root, 15), max_rate)
+    """15-minute windows in which more than 5% of requests failed, over the whole log.
+
+    The stream also appends alert rows to its alert table as windows close."""
+    rule = lambda p: alerts.failure_rate_alert(p, max_rate)
+    return rule(_partials(spark, root, 15, rule))
 
 
 def slow_execution_alert(spark: SparkSession, root: str, max_mean_ms: float = 30_000.0) -> DataFrame:
-    """5-minute windows whose mean request duration exceeds 30,000 ms."""
-    return alerts.slow_execution_alert(_partials(spark, root, 5), max_mean_ms)
+    """5-minute windows whose mean request duration exceeds 30,000 ms, over the whole log.
+
+    The stream also appends alert rows to its alert table as windows close."""
+    rule = lambda p: alerts.slow_execution_alert(p, max_mean_ms)
+    return rule(_partials(spark, root, 5, rule))

@@ -15,8 +15,16 @@ from formwarden.streaming.runner import run, write_batch
 
 
 def window_partials_stream(spark: SparkSession, requests: DataFrame, minutes: int, out: str,
-                           available_now: bool = True, processing_time: str | None = None):
-    """Per-window request, failure and duration sums, one partition per micro-batch."""
+                           available_now: bool = True, processing_time: str | None = None,
+                           alert=None, alerts_out: str | None = None, lateness: str = "15 minutes"):
+    """Per-window request, failure and duration sums, one partition per micro-batch.
+
+    With alert (failure_rate_alert or slow_execution_alert) and alerts_out,
+    each micro-batch also appends the alert rows of windows that closed: a
+    window closes once its end is `lateness` behind the latest request seen.
+    A replayed batch rewrites only its own alert partition and skips windows
+    already reported by earlier batches, so no window is reported twice.
+    """
 
     def handle(batch: DataFrame, batch_id: int):
         w = F.window("timestamp", f"{minutes} minutes")
@@ -24,9 +32,27 @@ def window_partials_stream(spark: SparkSession, requests: DataFrame, minutes: in
             F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("success") == F.lit(False)).alias("failures"),
             F.sum("duration").alias("duration_sum"),
+            F.max("timestamp").alias("latest"),
         ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                 "requests", "failures", "duration_sum")
+                 "requests", "failures", "duration_sum", "latest")
         write_batch(partial, out, batch_id)
+        if alert is None or alerts_out is None:
+            return
+        partials = spark.read.parquet(out).where(F.col("batch_id") <= batch_id)
+        horizon = partials.agg(F.max("latest").alias("t")).first()["t"]
+        if horizon is None:
+            return
+        closing = partials.where(
+            F.col("window_end") <= F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {lateness}")
+        )
+        due = alert(closing)
+        try:
+            earlier = spark.read.parquet(alerts_out).where(F.col("batch_id") < batch_id).select("window_start")
+            due = due.join(earlier, "window_start", "left_anti")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+        write_batch(due, alerts_out, batch_id)
 
     return run(requests, handle, f"{out}/_progress", available_now, processing_time)
 

@@ -141,3 +141,26 @@ def test_ingest_stream_reads_registry_versions(spark, scratch_dir):
     assert bag(got.collect()) == bag(batch.ingest_responses(spark, ROOT).collect())
     pins = spark.read.parquet(f"{out}/registry_pins")
     assert [r[0] for r in pins.select("version").distinct().collect()] == [0]
+
+
+def test_alerts_are_appended_as_windows_close_once(spark, scratch_dir):
+    from formwarden.streaming import alerts
+
+    req = read_table(spark, ROOT, "request_log")
+    folder = os.path.join(scratch_dir, "requests")
+    # Feed the log in time order, in three files, so windows close batch by batch.
+    bounds = req.select(F.unix_micros("timestamp").alias("u")).approxQuantile("u", [1 / 3, 2 / 3], 0.0)
+    u = F.unix_micros("timestamp")
+    for part in (req.where(u <= bounds[0]), req.where((u > bounds[0]) & (u <= bounds[1])), req.where(u > bounds[1])):
+        part.coalesce(1).write.mode("append").parquet(folder)
+    out, alerts_out = os.path.join(scratch_dir, "partials"), os.path.join(scratch_dir, "alerts")
+    stream = lambda: file_stream(spark, folder, req.schema, max_files_per_trigger=1)
+    alerts.window_partials_stream(spark, stream(), 15, out, alert=alerts.failure_rate_alert, alerts_out=alerts_out)
+    alerts.window_partials_stream(spark, stream(), 15, out, alert=alerts.failure_rate_alert, alerts_out=alerts_out)
+    emitted = spark.read.parquet(alerts_out)
+    assert emitted.count() == emitted.select("window_start").distinct().count() > 0
+    assert [r[0] for r in emitted.select("batch_id").distinct().orderBy("batch_id").collect()][0] == 0
+    final = alerts.failure_rate_alert(spark.read.parquet(out))
+    # Every emitted alert is a final alert with the same counts; only windows still open at the end are missing.
+    assert emitted.drop("batch_id").exceptAll(final).count() == 0
+    assert final.count() - emitted.count() <= 2
