@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwarden.operators import access, audits, drift, ingest, prescreen, privacy, registry_ops, reports, telemetry
-from formwarden.plans import common
+from formwarden.plans import audit_jobs, common
 from formwarden.plans.ingest_job import read_layer, run_ingest
 from formwarden.plans.registry_store import write_registry
 from formwarden.session import new_run_dir
@@ -48,9 +48,17 @@ def live_question_scan(spark: SparkSession, root: str) -> DataFrame:
     return listings.live_question_scan(read_table(spark, root, "form_listings"))
 
 
-def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
-    """Added, removed and renamed questions of every checked form."""
-    return drift.schema_drift_check(common.registry(spark, root), read_table(spark, root, "form_listings"))
+def schema_drift_check(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Added, removed and renamed questions of every checked form.
+
+    The run is also appended to a change history (with checked_at) and a list
+    of forms that could not be checked, below a fresh folder."""
+    fl = read_table(spark, root, "form_listings")
+    resolved = common.registry(spark, root)
+    out = new_run_dir(spark, "drift_audit")
+    audit_jobs.run_drift_audit(spark, resolved, fl, out, now or common.as_of(fl, "fetched_at"))
+    return spark.read.parquet(f"{out}/changes").select(
+        "form_id", "position", "change_type", "question_id", "field_name", "old_value", "new_value")
 
 
 def drift_report(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -81,7 +89,10 @@ def access_audit(spark: SparkSession, root: str, now=None, allowed_group: str =
     """Per-workspace access verdicts."""
     wl = read_table(spark, root, "workspace_listings")
     now = now or common.as_of(wl, "fetched_at")
-    return access.access_audit(wl, now, allowed_group, service_id).drop("violations")
+    out = new_run_dir(spark, "access_audit")
+    audit_jobs.run_access_audit(spark, wl, out, now, allowed_group, service_id)
+    return spark.read.parquet(f"{out}/report").select(
+        "workspace_id", "checked_at", "total_assignments", "violation_count", "violators", "is_compliant")
 
 
 def access_alert_digest(spark: SparkSession, root: str, now=None,

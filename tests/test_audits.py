@@ -103,3 +103,26 @@ def test_access_cases(spark):
     # An empty service id exempts nobody.
     strict = access.access_violations(ws, service_id="").where(F.col("workspace_id") == "ok").count()
     assert strict == 1
+
+
+def test_audit_jobs_append_history(spark, scratch_dir):
+    from formwarden.plans import audit_jobs
+
+    reg = resolve_registry(registry(spark, [
+        (1, "chg", "Changed", "c", "active", [f("q1", "Name")]),
+        (2, "denied", "Denied", "d", "active", [f("q1", "Name")]),
+        (3, "nolisting", "N", "n", "active", [f("q1", "Name")]),
+    ]))
+    live = listings(spark, [("chg", 200, [{"id": "q2", "title": "New"}]), ("denied", 403, None)])
+    later = NOW + dt.timedelta(hours=6)
+    for when in (NOW, later):
+        audit_jobs.run_drift_audit(spark, reg, live, scratch_dir, when)
+    changes = spark.read.parquet(f"{scratch_dir}/changes")
+    assert changes.count() == 4 and changes.select("checked_at").distinct().count() == 2
+    skipped = {(r["form_id"], r["reason"]) for r in spark.read.parquet(f"{scratch_dir}/skipped").collect()}
+    assert skipped == {("denied", "denied"), ("nolisting", "no_listing")}
+    ws = workspaces(spark, [("bad", [item("u2", "User", "Someone", "Contributor")])])
+    audit_jobs.run_access_audit(spark, ws, f"{scratch_dir}/acc", NOW)
+    audit_jobs.run_access_audit(spark, ws, f"{scratch_dir}/acc", later)
+    assert spark.read.parquet(f"{scratch_dir}/acc/violations").count() == 2
+    assert spark.read.parquet(f"{scratch_dir}/acc/report").count() == 2
