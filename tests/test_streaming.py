@@ -164,3 +164,28 @@ def test_alerts_are_appended_as_windows_close_once(spark, scratch_dir):
     # Every emitted alert is a final alert with the same counts; only windows still open at the end are missing.
     assert emitted.drop("batch_id").exceptAll(final).count() == 0
     assert final.count() - emitted.count() <= 2
+
+
+def test_replayed_batch_after_crash_writes_nothing_twice(spark, scratch_dir):
+    landing = read_table(spark, ROOT, "landing")
+    folder = os.path.join(scratch_dir, "landing")
+    _drop_files(landing, folder, 3)
+    out = os.path.join(scratch_dir, "out")
+    load = lambda: resolve_registry(read_table(spark, ROOT, "registry"))
+    ingest_stream(spark, file_stream(spark, folder, landing.schema, max_files_per_trigger=1), load, out)
+    commits = os.path.join(out, "_progress", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # A crash after the sinks were written but before the batch was committed
+    # leaves the offsets without a commit; this test's own marker is removed to
+    # recreate that state, and the restart replays the batch.
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    ingest_stream(spark, file_stream(spark, folder, landing.schema, max_files_per_trigger=1), load, out)
+    assert os.path.exists(os.path.join(commits, str(last)))
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    assert outcomes.count() == outcomes.select("seq").distinct().count() == landing.count()
+    for sink in ("raw", "curated", "deadletter"):
+        rows = spark.read.parquet(f"{out}/{sink}")
+        assert rows.count() == rows.select("seq").distinct().count()
