@@ -32,6 +32,7 @@ def test_query_matches_sql(spark, name, sf):
     cols = [d[0] for d in cur.description]
     expected = cur.fetchall()
     assert cols == df.columns
-    got = df.collect()
+    # Nested structs come back as Rows from Spark and as dicts from DuckDB.
+    got = [tuple(r.asDict(recursive=True).values()) for r in df.collect()]
     assert len(got) == len(expected)
     assert bag(got) == bag(expected)
