@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from formwarden.oracles import oracle_queries
-from formwarden.plans import batch
+from formwarden.plans import batch, streams
 from tests.conftest import tables
 from tests.helpers import bag
 
@@ -26,7 +26,8 @@ def duck(sf):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, name, sf):
-    df = getattr(batch, name)(spark, tables(sf))
+    df = getattr(batch, name, None) or getattr(streams, name)
+    df = df(spark, tables(sf))
     con = duck(sf)
     cur = con.execute(SQL[name])
     cols = [d[0] for d in cur.description]
