@@ -41,37 +41,56 @@ def band(n: Column, width: int) -> Column:
     return F.concat(low.cast("string"), F.lit("-"), (low + F.lit(width - 1)).cast("string"))
 
 
-def generalize_date(value: Column) -> Column:
-    """Keep a leading YYYY-MM, with no calendar check; anything else passes through."""
-    return F.when(value.rlike(_YEAR_MONTH), F.substring(value, 1, 7)).otherwise(value)
+# Policies. "compat" applies the rules exactly as the ingest service always
+# has; "safe" closes the gaps where that lets protected text through:
+# unknown or missing methods on PHI fields redact, values a generalisation
+# cannot read become the marker, and curated rows carry a hashed e-mail.
+POLICIES = ("compat", "safe")
 
 
-def generalize_age(value: Column) -> Column:
-    """Integer ages become decade bands; other text passes through."""
+def check_policy(policy: str) -> bool:
+    """True for the safe policy; raises on an unknown name."""
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}")
+    return policy == "safe"
+
+
+def generalize_date(value: Column, safe: bool = False) -> Column:
+    """Keep a leading YYYY-MM, with no calendar check; anything else passes
+    through (or becomes the marker under the safe policy)."""
+    other = F.lit(GENERALIZED) if safe else value
+    return F.when(value.rlike(_YEAR_MONTH), F.substring(value, 1, 7)).otherwise(other)
+
+
+def generalize_age(value: Column, safe: bool = False) -> Column:
+    """Integer ages become decade bands; other text passes through (or becomes
+    the marker under the safe policy)."""
     n = trimmed_integer(value)
-    return F.when(n.isNotNull(), band(n, 10)).otherwise(value)
+    return F.when(n.isNotNull(), band(n, 10)).otherwise(F.lit(GENERALIZED) if safe else value)
 
 
-def generalize(value: Column, field_type: Column) -> Column:
+def generalize(value: Column, field_type: Column, safe: bool = False) -> Column:
     """Pick the date or age rule by the field type; any other or null type gives the marker."""
     return (
-        F.when(field_type == "date", generalize_date(value))
-        .when(field_type == "age", generalize_age(value))
+        F.when(field_type == "date", generalize_date(value, safe))
+        .when(field_type == "age", generalize_age(value, safe))
         .otherwise(F.lit(GENERALIZED))
     )
 
 
-def apply_rule(value: Column, contains_phi: Column, method: Column, field_type: Column) -> Column:
+def apply_rule(value: Column, contains_phi: Column, method: Column, field_type: Column,
+               safe: bool = False) -> Column:
     """The de-identified value of one answer under its rule.
 
-    A method applies only when the field is flagged as PHI; an unknown or
-    missing method leaves the value unchanged.
+    A method applies only when the field is flagged as PHI. An unknown or
+    missing method leaves the value unchanged, or redacts it under the safe
+    policy.
     """
     phi = F.coalesce(contains_phi, F.lit(False))
     return (
         F.when(~phi, value)
         .when(method == "hash", deid_hash(value))
         .when(method == "redact", F.lit(REDACTED))
-        .when(method == "generalize", generalize(value, field_type))
-        .otherwise(value)
+        .when(method == "generalize", generalize(value, field_type, safe))
+        .otherwise(F.lit(REDACTED) if safe else value)
     )

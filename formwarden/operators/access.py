@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formwarden.functions.arrays import explode_indexed, inline_rows
+from formwarden.functions.deid import check_policy
 from formwarden.sources.listings import assignments
 
 DEFAULT_ALLOWED_GROUP = "IT-Admins"
@@ -14,9 +15,12 @@ DEFAULT_SERVICE_ID = "5f0c9e2a-7d41-4b8e-a3c6-0d9e8f1a2b3c"
 WRITE_ROLES = ("Admin", "Member", "Contributor")
 
 
-def _is_violation(a, allowed_group: str, service_id: str):
+def _is_violation(a, allowed_group: str, service_id: str, group_type_required: bool = False):
     exempt_service = (a["principal_id"] == F.lit(service_id)) if service_id else F.lit(False)
-    return a["role"].isin(*WRITE_ROLES) & ~exempt_service & (a["display_name"] != F.lit(allowed_group))
+    exempt_group = a["display_name"] == F.lit(allowed_group)
+    if group_type_required:
+        exempt_group = exempt_group & (a["principal_type"] == F.lit("Group"))
+    return a["role"].isin(*WRITE_ROLES) & ~exempt_service & ~exempt_group
 
 
 def _reason(a, allowed_group: str):
@@ -26,21 +30,26 @@ def _reason(a, allowed_group: str):
     )
 
 
-def _with_violations(listings: DataFrame, allowed_group: str, service_id: str) -> DataFrame:
+def _with_violations(listings: DataFrame, allowed_group: str, service_id: str, policy: str = "compat") -> DataFrame:
+    """Assignments with their violations. Under the safe policy the allowed
+    group exempts a principal only when its type is Group, not a user who
+    happens to carry the group's display name."""
+    strict = check_policy(policy)
     df = assignments(listings)
     return df.withColumn(
         "violations",
         F.transform(
-            F.filter("assignments", lambda a: _is_violation(a, allowed_group, service_id)),
+            F.filter("assignments", lambda a: _is_violation(a, allowed_group, service_id, strict)),
             lambda a: a.withField("reason", _reason(a, allowed_group)),
         ),
     )
 
 
 def access_violations(listings: DataFrame, allowed_group: str = DEFAULT_ALLOWED_GROUP,
-                      service_id: str = DEFAULT_SERVICE_ID) -> DataFrame:
+                      service_id: str = DEFAULT_SERVICE_ID, policy: str = "compat") -> DataFrame:
     """One row per assignment that breaks the access policy, with the reason."""
-    return inline_rows(_with_violations(listings, allowed_group, service_id), "violations", ["workspace_id"])
+    return inline_rows(_with_violations(listings, allowed_group, service_id, policy), "violations",
+                       ["workspace_id"])
 
 
 def access_audit(listings: DataFrame, now, allowed_group: str = DEFAULT_ALLOWED_GROUP,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formwarden.functions.arrays import explode_indexed
-from formwarden.functions.deid import apply_rule
+from formwarden.functions.deid import apply_rule, check_policy, deid_hash
 from formwarden.sources.landing import parse_submissions
 from formwarden.sources.registry import join_dimension, rule_map
 
@@ -112,14 +112,14 @@ def _rule(rules, qid):
     return F.try_element_at(rules, qid)
 
 
-def _positioned(answers, rules, deidentify: bool):
+def _positioned(answers, rules, deidentify: bool, safe: bool = False):
     def one(a, i):
         r = _rule(rules, a["question_id"])
         name = F.when(r.isNull(), a["question_id"]).otherwise(r["field_name"])
         value = a["answer"]
         if deidentify:
             value = F.when(r.isNull(), value).otherwise(
-                apply_rule(value, r["contains_phi"], r["deid_method"], r["field_type"])
+                apply_rule(value, r["contains_phi"], r["deid_method"], r["field_type"], safe)
             )
         return F.struct(
             i.cast("int").alias("pos"),
@@ -131,14 +131,14 @@ def _positioned(answers, rules, deidentify: bool):
     return F.transform(answers, one)
 
 
-def _layer_select(df: DataFrame, fields) -> DataFrame:
+def _layer_select(df: DataFrame, fields, email=None) -> DataFrame:
     return df.select(
         "seq",
         F.col("stored_response_id").alias("response_id"),
         "form_id",
         "target_table",
         "submitted_at",
-        "respondent_email",
+        (F.col("respondent_email") if email is None else email).alias("respondent_email"),
         fields.alias("fields"),
     )
 
@@ -149,18 +149,26 @@ def raw_layer_rows(admitted: DataFrame) -> DataFrame:
     return _layer_select(ok, _positioned(F.col("answers"), F.col("rules"), deidentify=False))
 
 
-def curated_layer_rows(admitted: DataFrame) -> DataFrame:
-    """Registered answers only, de-identified, for forms with at least one PHI rule."""
+def curated_layer_rows(admitted: DataFrame, policy: str = "compat") -> DataFrame:
+    """Registered answers only, de-identified, for forms with at least one PHI rule.
+
+    Under the compat policy the e-mail stays in clear; under the safe policy
+    it is hashed like a protected answer and loose rules are tightened
+    (functions.deid.POLICIES).
+    """
+    safe = check_policy(policy)
     ok = accepted(admitted).where(F.col("has_phi"))
     registered = F.filter(
-        _positioned(F.col("answers"), F.col("rules"), deidentify=True),
+        _positioned(F.col("answers"), F.col("rules"), deidentify=True, safe=safe),
         lambda f: _rule(F.col("rules"), f["question_id"]).isNotNull(),
     )
-    return _layer_select(ok, registered)
+    email = deid_hash(F.col("respondent_email")) if safe else None
+    return _layer_select(ok, registered, email)
 
 
-def deidentified_answers(admitted: DataFrame) -> DataFrame:
+def deidentified_answers(admitted: DataFrame, policy: str = "compat") -> DataFrame:
     """One row per answer of each accepted response with its rule, raw and de-identified value."""
+    safe = check_policy(policy)
     ok = explode_indexed(accepted(admitted), "answers", ["seq", "form_id", "rules"], item="a")
     r = _rule(F.col("rules"), F.col("a.question_id"))
     return ok.select(
@@ -172,7 +180,7 @@ def deidentified_answers(admitted: DataFrame) -> DataFrame:
         r.isNotNull().alias("registered"),
         F.col("a.answer").alias("raw_value"),
         F.when(r.isNull(), F.col("a.answer"))
-        .otherwise(apply_rule(F.col("a.answer"), r["contains_phi"], r["deid_method"], r["field_type"]))
+        .otherwise(apply_rule(F.col("a.answer"), r["contains_phi"], r["deid_method"], r["field_type"], safe))
         .alias("deid_value"),
     )
 

@@ -79,9 +79,10 @@ def role_assignment_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def access_violations(spark: SparkSession, root: str, allowed_group: str = access.DEFAULT_ALLOWED_GROUP,
-                      service_id: str = access.DEFAULT_SERVICE_ID) -> DataFrame:
+                      service_id: str = access.DEFAULT_SERVICE_ID, policy: str = "compat") -> DataFrame:
     """Write-level roles held outside the service identity and the allowed group."""
-    return access.access_violations(read_table(spark, root, "workspace_listings"), allowed_group, service_id)
+    return access.access_violations(read_table(spark, root, "workspace_listings"), allowed_group, service_id,
+                                    policy)
 
 
 def access_audit(spark: SparkSession, root: str, now=None, allowed_group: str = access.DEFAULT_ALLOWED_GROUP,
@@ -200,14 +201,14 @@ def raw_layer_rows(spark: SparkSession, root: str) -> DataFrame:
     return ingest.raw_layer_rows(common.admitted(spark, root))
 
 
-def curated_layer_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the curated layer receives."""
-    return ingest.curated_layer_rows(common.admitted(spark, root))
+def curated_layer_rows(spark: SparkSession, root: str, policy: str = "compat") -> DataFrame:
+    """Rows the curated layer receives (policy: compat or safe, see functions.deid)."""
+    return ingest.curated_layer_rows(common.admitted(spark, root), policy)
 
 
-def deidentified_answers(spark: SparkSession, root: str) -> DataFrame:
+def deidentified_answers(spark: SparkSession, root: str, policy: str = "compat") -> DataFrame:
     """Every accepted answer with its rule, raw and de-identified value."""
-    return ingest.deidentified_answers(common.admitted(spark, root))
+    return ingest.deidentified_answers(common.admitted(spark, root), policy)
 
 
 def field_quarantine(spark: SparkSession, root: str) -> DataFrame:

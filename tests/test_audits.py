@@ -126,3 +126,10 @@ def test_audit_jobs_append_history(spark, scratch_dir):
     audit_jobs.run_access_audit(spark, ws, f"{scratch_dir}/acc", later)
     assert spark.read.parquet(f"{scratch_dir}/acc/violations").count() == 2
     assert spark.read.parquet(f"{scratch_dir}/acc/report").count() == 2
+
+
+def test_safe_access_policy_requires_group_type(spark):
+    ws = workspaces(spark, [("w", [item("u9", "User", "IT-Admins", "Admin"), item("g1", "Group", "IT-Admins", "Admin")])])
+    assert access.access_violations(ws).count() == 0
+    strict = access.access_violations(ws, policy="safe").collect()
+    assert [(r["principal_id"], r["principal_type"]) for r in strict] == [("u9", "User")]

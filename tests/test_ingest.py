@@ -130,3 +130,19 @@ def test_dead_letter_replay_clears_failures_of_activated_forms(spark):
     assert all(r["status_code"] == 400 for r in rows if r["message"] == "Invalid JSON in request body")
     cleared = [r for r in rows if r["previous_status_code"] == 403 and r["status_code"] == 200]
     assert cleared
+
+
+def test_safe_policy_curated_rows(case):
+    admitted, _ = case
+    compat = {r["seq"]: r for r in ingest.curated_layer_rows(admitted).collect()}
+    safe = {r["seq"]: r for r in ingest.curated_layer_rows(admitted, policy="safe").collect()}
+    assert compat.keys() == safe.keys()
+    import hashlib
+    for seq, r in safe.items():
+        assert r["respondent_email"] == hashlib.sha256(compat[seq]["respondent_email"].encode()).hexdigest()
+        assert [f["pos"] for f in r["fields"]] == [f["pos"] for f in compat[seq]["fields"]]
+    leaks = ingest.deidentified_answers(admitted, policy="safe").where(
+        "registered and raw_value = deid_value and raw_value <> ''")
+    rules = admitted.select("form_id", F.explode("rules").alias("q", "r")).where("r.contains_phi")
+    phi_leaks = leaks.join(rules.select("form_id", F.col("q").alias("question_id")), ["form_id", "question_id"])
+    assert phi_leaks.count() == 0
