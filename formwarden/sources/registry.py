@@ -17,10 +17,12 @@ FIELD_KEYS = (
     "granularity",
 )
 
-# Largest dimension (in rows) that is shipped to every task as a broadcast.
-# Larger registries are joined with a shuffle; adaptive execution splits
-# partitions of popular forms.
+# Largest dimension that is shipped to every task as a broadcast, in rows and
+# in bytes of its rows written as JSON (a fair upper estimate of the in-memory
+# size). Larger registries are joined with a shuffle; adaptive execution
+# splits partitions of popular forms.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def _normalised_field(f):
@@ -98,11 +100,20 @@ def rule_map(fields):
     return F.map_from_entries(F.transform(keyed, lambda f: F.struct(f["question_id"].alias("k"), f.alias("v"))))
 
 
+def dimension_size(dim: DataFrame) -> tuple[int, int]:
+    """(rows, bytes of the rows written as JSON), measured in one job."""
+    row = dim.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*dim.columns)))), F.lit(0)).alias("b"),
+    ).first()
+    return int(row["n"]), int(row["b"])
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only when
-    its row count is checked to be under row_limit."""
-    n = dim.count()
-    if n <= row_limit:
+    its measured size is under both limits."""
+    n, size = dimension_size(dim)
+    if n <= row_limit and size <= byte_limit:
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)

@@ -201,3 +201,21 @@ def test_remove_forms(spark):
     assert rows["a"]["leftover_tables"] == ["ta_raw", "ta_curated"] and rows["a"]["removed"]
     assert rows["zz"]["outcome"] == "not_found" and rows["zz"]["leftover_tables"] is None
     assert len(rows) == 2
+
+
+def test_dimension_join_broadcasts_only_within_limits(spark):
+    from formwarden.sources.registry import dimension_size, join_dimension
+
+    fact = spark.range(100).withColumn("k", F.col("id") % 5)
+    dim = spark.createDataFrame([(i, "x" * 100) for i in range(5)], "k long, v string")
+    n, size = dimension_size(dim)
+    assert n == 5 and size > 500
+    import contextlib
+    import io
+
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        join_dimension(fact, dim, "k").explain()
+    assert "BroadcastHashJoin" in plan.getvalue()
+    big = join_dimension(fact, dim, "k", byte_limit=100)
+    assert big.count() == 100
