@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formwarden.operators import ingest
+from formwarden.plans.registry_store import write_registry
 from formwarden.session import new_run_dir
 from formwarden.sources.registry import resolve_registry
 from formwarden.sources.tables import read_table
@@ -31,9 +32,14 @@ def _registry_loader(spark: SparkSession, root: str):
 
 
 def ingest_responses_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream landing into both layers; returns the outcomes written by the stream."""
+    """Stream landing into both layers; returns the outcomes written by the stream.
+
+    The registry is kept in a versioned store, so each micro-batch pins only
+    the version number it read."""
     out = new_run_dir(spark, "ingest_stream")
-    ingest_stream(spark, _stream_of(spark, root, "landing"), _registry_loader(spark, root), out)
+    store = f"{out}/registry"
+    write_registry(read_table(spark, root, "registry"), store, None)
+    ingest_stream(spark, _stream_of(spark, root, "landing"), store, out)
     return spark.read.parquet(f"{out}/outcomes").select(*ingest.OUTCOME_COLUMNS)
 
 
