@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from formwarden.operators import ingest
 from formwarden.plans.registry_store import write_registry
 from formwarden.session import new_run_dir
-from formwarden.sources.registry import resolve_registry
 from formwarden.sources.tables import read_table
 from formwarden.streaming import alerts
 from formwarden.streaming.ingest_stream import ingest_stream, live_form_activity_stream
@@ -27,10 +26,6 @@ def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
     return file_stream(spark, root, schema, glob=f"{name}.parquet")
 
 
-def _registry_loader(spark: SparkSession, root: str):
-    return lambda: resolve_registry(read_table(spark, root, "registry"))
-
-
 def ingest_responses_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream landing into both layers; returns the outcomes written by the stream.
 
@@ -46,7 +41,9 @@ def ingest_responses_stream(spark: SparkSession, root: str) -> DataFrame:
 def live_form_activity(spark: SparkSession, root: str) -> DataFrame:
     """Hourly accepted and rejected counts per form from the landing stream."""
     out = new_run_dir(spark, "live_activity")
-    live_form_activity_stream(spark, _stream_of(spark, root, "landing"), _registry_loader(spark, root), out)
+    store = f"{out}/registry"
+    write_registry(read_table(spark, root, "registry"), store, None)
+    live_form_activity_stream(spark, _stream_of(spark, root, "landing"), store, out)
     return ingest_streams.live_form_activity(spark.read.parquet(f"{out}/partials"))
 
 
