@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formwarden.llm import bpe, language_id, licenses, simhash, vector_search, web_archive
 from formwarden.llm import quality_rules as rules
-from formwarden.llm import simhash
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out() -> Column:
+    """Documents that no model learns from: a third, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Length, symbol, stop-word and repetition measures of every document, with a verdict."""
     return rules.quality_rules(_table(spark, tables, "documents"))
@@ -20,3 +33,35 @@ def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicates(_table(spark, tables, "documents"), shingle_words=3, radius=2)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learnt from the labelled documents that are not held out."""
+    docs = _table(spark, tables, "documents")
+    model = language_id.train_language_model(docs.where(~held_out()))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices in every document, with spelling errors allowed for."""
+    return licenses.license_summary(licenses.license_matches(_table(spark, tables, "documents")))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return bpe.encode_documents(_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    return vector_search.top_k(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as read back from the archives it was written to, in the order of URL and capture.
+
+    The pages carry no times; they count as captured one second apart, in the order of their ids.
+    """
+    captured = F.date_format(F.timestamp_seconds(F.col("page_id")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return web_archive.capture_history(_table(spark, tables, "pages").withColumn("captured", captured))
