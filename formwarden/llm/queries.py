@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwarden.llm import bpe, language_id, licenses, simhash, vector_search, web_archive
+from formwarden.llm import bpe, language_id, licenses, line_quality, packing, simhash, vector_search, web_archive
 from formwarden.llm import quality_rules as rules
 
 
@@ -65,3 +65,16 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     """
     captured = F.date_format(F.timestamp_seconds(F.col("page_id")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     return web_archive.capture_history(_table(spark, tables, "pages").withColumn("captured", captured))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as token pieces, placed in sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learnt from the marked documents that are not held out."""
+    docs = _table(spark, tables, "documents")
+    field = line_quality.train_line_field(docs, _table(spark, tables, "labels").where(~held_out()))
+    scored = line_quality.score_documents(docs, field)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
