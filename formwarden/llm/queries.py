@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwarden.llm import bpe, language_id, licenses, line_quality, packing, simhash, vector_search, web_archive
+from formwarden.llm import bpe, language_id, licenses, line_quality, packing, simhash, suffix_dedup, vector_search, web_archive
 from formwarden.llm import quality_rules as rules
 
 
@@ -78,3 +78,9 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     field = line_quality.train_line_field(docs, _table(spark, tables, "labels").where(~held_out()))
     scored = line_quality.score_documents(docs, field)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings that earlier documents hold."""
+    left = suffix_dedup.remove_repeats(_table(spark, tables, "documents"), span=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
