@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,3 +138,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     return docs.select("doc_id", "text").mapInPandas(of, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
+    """The rows whose text has a language with at least the given share of the likelihood, all columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = WordRows(shared.value)
+        for batch in batches:
+            found = [identify(text, rows) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([name != UNDETERMINED and share >= least_share for name, share in found], pa.bool_()))
+
+    return docs.mapInArrow(of, docs.schema)

@@ -16,7 +16,8 @@ bucket sizes are bounded without dropping any.
 
 Defined results for odd input: texts that are null, empty or blank have
 fingerprint zero, which links like any other; fewer words than a shingle count
-as one shingle; repeated rows share a fingerprint; an empty table gives no rows.
+as one shingle; repeated rows share a fingerprint; an empty table gives no rows;
+a null id counts as the largest.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from formwarden.llm.components import connected_components
 from formwarden.llm.stored import stored
 
 BITS = 64
+NO_ID = 2**63 - 1
 SEED = 42
 #: Distinct fingerprints that one task compares with each other.
 BUCKET = 2000
@@ -137,10 +139,13 @@ def _spanning_links(prints: np.ndarray, ids: np.ndarray, radius: int) -> np.ndar
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id): fingerprint in hexadecimal, component by its smallest doc_id."""
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    prints = stored(fingerprints(known, shingle_words), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     parts = connected_components(near_links(nodes, radius))
     named = nodes.join(parts, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.nullif("component_id", F.lit(NO_ID)).alias("component_id"),
     )

@@ -19,7 +19,8 @@ equal anchors. Windows in a row with one anchor travel as one string.
    findings move to them.
 
 Defined results for odd input: a null text is empty; texts shorter than a span
-stay as they are; rows that share an id do not remove each other's text.
+stay as they are; rows that share an id do not remove each other's text; a null
+id counts as the largest.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formwarden.llm.bwt import least_by_window
@@ -45,6 +46,7 @@ BUCKET_BYTES = 12 << 20
 RUN = 32
 #: Bytes of strings whose transforms are merged at a time, and of one shard.
 MERGED_BYTES, SHARD_BYTES = 1 << 16, 1 << 14
+NO_ID = 2**63 - 1
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -291,6 +293,11 @@ def _cut_out(span: int) -> Callable:
     return of
 
 
+def as_text(kept: str) -> Column:
+    """Remaining bytes as text; letters of which only a part remains are left out."""
+    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     """The rows stored in buckets by a key, so that joins on it leave them in place."""
     spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
@@ -301,7 +308,8 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every document; kept holds the bytes that remain."""
-    chunks = docs.select("doc_id", "text").mapInPandas(_chunks, "chunk long, ids binary, sizes binary, text binary")
+    known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    chunks = known.mapInPandas(_chunks, "chunk long, ids binary, sizes binary, text binary")
     chunks = _bucketed(chunks, "chunk")
     total = chunks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
@@ -311,6 +319,7 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     strings = chunks.join(shared.hint("shuffle_hash"), "chunk").mapInPandas(_shared_strings(span, buckets), STRINGS)
     found = stored(strings.groupBy("bucket").applyInPandas(_repeated_windows(span), FOUND), "repeats")
     found = found.groupBy("chunk").agg(F.collect_list(F.struct("places", "masks")).alias("found"))
-    return chunks.join(found.hint("shuffle_hash"), "chunk", "left").mapInPandas(
+    left = chunks.join(found.hint("shuffle_hash"), "chunk", "left").mapInPandas(
         _cut_out(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
