@@ -23,9 +23,7 @@ from formwarden.llm.stored import stored
 
 def keep_running_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    # The whole row travels in place of the id, so that nothing has to be joined back.
-    rows = docs.withColumn("doc_id", F.struct(*docs.columns))
-    return quality_rules.quality_rules(rows).where("kept").select("doc_id.*")
+    return quality_rules.keep_good(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

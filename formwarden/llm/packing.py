@@ -105,11 +105,12 @@ def column_generation(
     """Patterns, one per column, and how often the linear program uses each to meet the demand.
 
     The value of the best new pattern bounds how far the sequences in use are from the fewest
-    possible; the search ends within the gap.
+    possible; the search ends within the gap, or when exchanging patterns has long brought nothing.
     """
     basis = np.diag((capacity // sizes).astype(float))
     uses = demand / np.diag(basis)
-    while True:
+    fewest, idle = uses.sum(), 0
+    while idle < 3 * len(sizes):
         prices = np.linalg.solve(basis.T, np.ones(len(sizes)))
         value, pattern = best_pattern(prices, sizes, capacity)
         if value <= 1 + gap:
@@ -119,6 +120,8 @@ def column_generation(
         leaving = int(ratios.argmin())
         basis[:, leaving] = pattern
         uses = np.maximum(np.linalg.solve(basis, demand), 0)
+        idle = 0 if uses.sum() < fewest * (1 - 1e-9) else idle + 1
+        fewest = min(fewest, uses.sum())
     return basis, uses
 
 
