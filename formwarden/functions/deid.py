@@ -30,9 +30,9 @@ def deid_redact(value: Column) -> Column:
 
 
 def trimmed_integer(value: Column) -> Column:
-    """The value as a bigint when it is an integer after trimming, else null."""
+    """The value as a number of up to 38 digits when it is an integer after trimming, else null."""
     digits = F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
-    return F.when(value.rlike(_INTEGER), digits.try_cast("bigint"))
+    return F.when(value.rlike(_INTEGER), digits.try_cast("decimal(38,0)"))
 
 
 def band(n: Column, width: int) -> Column:
@@ -64,9 +64,10 @@ def generalize_date(value: Column, safe: bool = False) -> Column:
 
 def generalize_age(value: Column, safe: bool = False) -> Column:
     """Integer ages become decade bands; other text passes through (or becomes
-    the marker under the safe policy)."""
+    the marker under the safe policy). Integers too long to band become the marker."""
     n = trimmed_integer(value)
-    return F.when(n.isNotNull(), band(n, 10)).otherwise(F.lit(GENERALIZED) if safe else value)
+    banded = F.when(n.isNotNull(), band(n, 10)).when(value.rlike(_INTEGER), F.lit(GENERALIZED))
+    return banded.otherwise(F.lit(GENERALIZED) if safe else value)
 
 
 def generalize(value: Column, field_type: Column, safe: bool = False) -> Column:

@@ -51,6 +51,18 @@ def variant_text(v: Column) -> Column:
     )
 
 
+def parse_whole_json(body: Column) -> Column:
+    """The one JSON value that a body consists of; null when it is malformed or followed by more text."""
+    # The parser stops after the first value, so the body is read as the first of two items.
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]'))), "$", "array<variant>")
+    return F.when((F.size(items) == 2) & (F.get(items, 1).cast("string") == "end"), F.get(items, 0))
+
+
+def object_entries(value: Column) -> Column:
+    """Entries of a map read from a JSON object, each key once with its last value."""
+    return F.map_entries(F.map_from_entries(F.map_entries(value)))
+
+
 def is_text(v: Column) -> Column:
     """True when a variant holds a JSON string."""
     return F.schema_of_variant(v) == "STRING"

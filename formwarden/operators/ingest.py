@@ -19,21 +19,22 @@ from formwarden.sources.registry import join_dimension, rule_map
 OUTCOME_COLUMNS = ("seq", "status_code", "status", "form_id", "response_id", "message")
 
 
-def derived_response_id(body):
+def derived_response_id(seq, body):
     """A response id for bodies that carry none: UUID-shaped text taken from the
-    SHA-256 of the body, so it is the same in both layers and on every replay."""
-    h = F.sha2(body, 256)
+    SHA-256 of the request number and body. It is the same in both layers and on
+    every replay, and two people who give equal answers get different ids."""
+    h = F.sha2(F.concat_ws(":", seq.cast("string"), body), 256)
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
         F.substring(h, 17, 4), F.substring(h, 21, 12),
     )
 
 
-def stored_response_id(response_id, body):
+def stored_response_id(seq, response_id, body):
     """Empty ids and placeholder ids ('raw-...') are replaced by the derived id."""
     return F.when(
         (F.coalesce(response_id, F.lit("")) == "") | response_id.startswith("raw-"),
-        derived_response_id(body),
+        derived_response_id(seq, body),
     ).otherwise(response_id)
 
 
@@ -80,7 +81,7 @@ def admit(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit("Response processed successfully"))
     )
-    stored_id = stored_response_id(F.col("response_id"), F.col("body"))
+    stored_id = stored_response_id(F.col("seq"), F.col("response_id"), F.col("body"))
     return (
         df.withColumn("status_code", code.cast("int"))
         .withColumn("message", message)

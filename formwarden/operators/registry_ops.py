@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from formwarden.functions.text import (
     PASSTHROUGH_METADATA_KEYS,
+    object_entries,
+    parse_whole_json,
     slug,
     strip_unicode,
     url_form_id,
@@ -41,13 +43,13 @@ def registration_intake(requests: DataFrame) -> DataFrame:
 
     Adds: intake_error (message or null), form_url, description, has_phi, form_id.
     """
-    v = F.try_parse_json("body")
+    v = parse_whole_json(F.col("body"))
     df = requests.withColumn("_v", v)
     v = F.col("_v")
     is_object = v.isNotNull() & F.col("body").rlike(r"^\s*\{")
     raw_map = F.try_variant_get(v, "$.raw_response", "map<string,variant>")
     positional = is_object & (F.coalesce(F.size(raw_map), F.lit(0)) > 0)
-    entries = F.map_entries(F.from_json("body", "struct<raw_response: map<string, variant>>")["raw_response"])
+    entries = object_entries(F.from_json("body", "struct<raw_response: map<string, variant>>")["raw_response"])
     values = F.transform(
         F.filter(entries, lambda e: ~e["key"].isin(*PASSTHROUGH_METADATA_KEYS) & ~e["key"].startswith("@")),
         lambda e: variant_text(e["value"]),

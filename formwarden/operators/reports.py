@@ -89,6 +89,18 @@ def ingest_outcome_summary(outcome_rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_names(names: list[str], taken: list[str]) -> list[str]:
+    """The names in order, numbered from 2 where one is taken already, upper and lower case alike."""
+    used, out = {name.lower() for name in taken}, []
+    for name in names:
+        unique, number = name, 2
+        while unique.lower() in used:
+            unique, number = f"{name}_{number}", number + 1
+        used.add(unique.lower())
+        out.append(unique)
+    return out
+
+
 def responses_wide(layer: DataFrame, resolved: DataFrame, form_id: str,
                    since=None, until=None, answer_filters=None) -> DataFrame:
     """One row per stored response of one form, one column per registered field.
@@ -98,6 +110,9 @@ def responses_wide(layer: DataFrame, resolved: DataFrame, form_id: str,
     own (a map lookup per field), so there is no shuffle. Rows can be limited
     to an event-time range [since, until) and to exact answers given as
     {field_name: value}.
+
+    Column names differ in more than case: a field whose name is taken, by a
+    column before it or by one of the response itself, gets a number.
     """
     names = [
         r["field_name"]
@@ -124,14 +139,13 @@ def responses_wide(layer: DataFrame, resolved: DataFrame, form_id: str,
         t.alias("event_time"),
         answers.alias("_answers"),
     )
-    wide = wide.select(
-        *[c for c in wide.columns if c != "_answers"],
-        *[F.col("_answers")[n].alias(n) for n in names],
-    )
+    for field, value in (answer_filters or {}).items():
+        wide = wide.where(F.col("_answers")[F.lit(field)] == F.lit(value))
+    fixed = [c for c in wide.columns if c != "_answers"]
+    columns = distinct_names(names, fixed)
+    wide = wide.select(*fixed, *[F.col("_answers")[F.lit(n)].alias(c) for n, c in zip(names, columns)])
     if since is not None:
         wide = wide.where(F.col("event_time") >= F.lit(since).cast("timestamp"))
     if until is not None:
         wide = wide.where(F.col("event_time") < F.lit(until).cast("timestamp"))
-    for field, value in (answer_filters or {}).items():
-        wide = wide.where(F.col(field) == F.lit(value))
     return wide

@@ -373,7 +373,8 @@ def retention_sweep(spark: SparkSession, root: str, months: int | None = None, n
     table for disposal.
     """
     layer = read_table(spark, root, "raw_layer", spread=True)
-    months = months or int(spark.conf.get("formwarden.retention.months", str(DEFAULT_RETENTION_MONTHS)))
+    if months is None:
+        months = int(spark.conf.get("formwarden.retention.months", str(DEFAULT_RETENTION_MONTHS)))
     now = now or common.as_of(layer.select(F.try_to_timestamp("ingested_at").alias("t")), "t")
     swept = layer_store.retention_sweep(layer, now, months)
     out = new_run_dir(spark, "retention")

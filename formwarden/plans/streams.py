@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formwarden.operators import ingest
 from formwarden.plans.registry_store import write_registry
 from formwarden.session import new_run_dir
-from formwarden.sources.tables import read_table
+from formwarden.sources.tables import read_table, table_path
 from formwarden.streaming import alerts
 from formwarden.streaming.ingest_stream import ingest_stream, live_form_activity_stream
 from formwarden.streaming import ingest_stream as ingest_streams
@@ -22,8 +22,12 @@ from formwarden.streaming.runner import file_stream
 
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = read_table(spark, root, name).schema
-    return file_stream(spark, root, schema, glob=f"{name}.parquet")
+    """A table as a stream, whether it is stored as one file or as a folder of files."""
+    table = read_table(spark, root, name)
+    path = table_path(root, name)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return file_stream(spark, root, table.schema, glob=f"{name}.parquet")
+    return file_stream(spark, path, table.schema)
 
 
 def ingest_responses_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from formwarden.functions.text import (
     PASSTHROUGH_METADATA_KEYS,
     is_text,
+    object_entries,
     parse_iso_utc,
+    parse_whole_json,
     variant_text,
 )
 
@@ -71,7 +73,7 @@ def validate_bodies(landing: DataFrame) -> DataFrame:
     # The parsed value comes out of a one-row generator. Predicates written
     # later on parsed fields can then be pushed down only as far as this
     # value, never into the parse itself, so each body is parsed once.
-    df = landing.select(*landing.columns, F.inline_outer(F.array(F.struct(F.try_parse_json("body").alias("v")))))
+    df = landing.select(*landing.columns, F.inline_outer(F.array(F.struct(parse_whole_json(F.col("body")).alias("v")))))
     v = F.col("v")
     is_object = v.isNotNull() & starts_with_brace(F.col("body"))
     fid = F.variant_get(v, "$.form_id", "variant")
@@ -103,7 +105,7 @@ def validate_bodies(landing: DataFrame) -> DataFrame:
 
 def _passthrough_answers(body):
     """Answers of a pass-through body, in document order, metadata keys skipped."""
-    entries = F.map_entries(
+    entries = object_entries(
         F.from_json(body, "struct<raw_response: map<string, variant>>")["raw_response"]
     )
     kept = F.filter(

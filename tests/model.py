@@ -116,8 +116,8 @@ def deid(value, rule):
     return value
 
 
-def derived_id(body):
-    h = hashlib.sha256(body.encode("utf-8")).hexdigest()
+def derived_id(seq, body):
+    h = hashlib.sha256(f"{seq}:{body}".encode("utf-8")).hexdigest()
     return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:32]}"
 
 
@@ -145,7 +145,7 @@ def ingest(landing_rows, registry):
             rid = "" if rr.get("responseId") is None else text(rr.get("responseId"))
         email = text(rr.get("responder")) if passthrough else (o.get("respondent_email") or "")
         sub = parse_iso(o.get("submitted_at")) or received_at
-        stored = derived_id(body) if (rid == "" or rid.startswith("raw-")) else rid
+        stored = derived_id(seq, body) if (rid == "" or rid.startswith("raw-")) else rid
         form = registry.get(fid)
         if form is None:
             results[seq] = ((seq, 404, "error", fid, stored, f"Unknown form_id: {fid}"), None, None)
