@@ -88,7 +88,7 @@ def _frequent(counts: DataFrame, limit: int) -> DataFrame:
 
 def _log_frequencies(table: pd.DataFrame, languages: list[str]) -> tuple[dict[str, tuple], tuple]:
     """Smoothed log frequency of each term by language, and that of an absent term."""
-    counts = np.array([[c.get(x, 0) for x in languages] for c in table["counts"]], float).reshape(-1, len(languages))
+    counts = np.array([[c.get(x, 0) for x in languages] for c in table["counts"]], float).reshape(len(table), len(languages))
     totals = counts.sum(axis=0) + 0.5 * (len(counts) + 1)
     logs = np.log((counts + 0.5) / totals)
     return dict(zip(table["term"], map(tuple, logs.tolist()), strict=True)), tuple(np.log(0.5 / totals).tolist())

@@ -149,7 +149,7 @@ def quality_rules(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLD
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = with_measures(texts).withColumn("base_failed", base_failed)
-    return measured.select(
+    result = F.struct(
         "doc_id",
         "n_words",
         "word_chars",
@@ -160,13 +160,13 @@ def quality_rules(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLD
         (~F.col("base_failed") & verdict(thresholds)).alias("kept"),
         *(rule.measure for rule in thresholds),
     )
+    # Filters on the result are not pushed below an outer generator. Below the measures they would
+    # compute them again for every word.
+    return measured.select(F.inline_outer(F.array(result)))
 
 
 def keep_good(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
     """The rows of documents that pass, with their own columns."""
     # The whole row travels in place of the id, so that nothing has to be joined back.
     judged = quality_rules(docs.withColumn("doc_id", F.struct(*docs.columns)), thresholds)
-    # A filter on the verdict would be pushed below the measures and compute them again for every word;
-    # it is not pushed below an outer generator.
-    passed = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("doc_id"))).alias("doc"))
-    return passed.where("doc is not null").select("doc.*")
+    return judged.where("kept").select("doc_id.*")
