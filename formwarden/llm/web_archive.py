@@ -182,7 +182,8 @@ def capture_history(pages: DataFrame) -> DataFrame:
                 parts: dict[int, list] = {}
                 for capture in run:
                     parts.setdefault(bisect_right(boundaries, _order(capture)), []).append(capture)
-                yield pd.DataFrame({"range": list(parts), "captures": list(parts.values())})
+                if parts:
+                    yield pd.DataFrame({"range": list(parts), "captures": list(parts.values())})
 
     def merge(slices_of_range: pd.DataFrame) -> pd.DataFrame:
         runs = [[tuple(c.values()) for c in run] for run in slices_of_range["captures"]]
