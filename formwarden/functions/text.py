@@ -79,21 +79,18 @@ def slug(name: Column) -> Column:
 def url_form_id(url: Column) -> Column:
     """Form id carried by a form link.
 
-    The first non-empty 'id' query value, with '+' read as a space and percent
-    escapes decoded (kept as written when they do not decode); else the token
-    after '/r/' in the path; else null.
+    The first 'id' query value that is not blank, with '+' read as a space and
+    percent escapes decoded (kept as written when they do not decode); else the
+    token after '/r/' in the path; else null.
     """
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     params = F.split(query, "&")
-    raw_ids = F.filter(
-        F.transform(params, lambda p: F.when(p.startswith("id="), F.substring(p, 4, 1 << 30))),
-        lambda x: x.isNotNull() & (x != ""),
-    )
-    first = F.get(raw_ids, 0)
-    decoded = F.coalesce(F.try_url_decode(first), F.regexp_replace(first, r"\+", " "))
+    ids = F.transform(F.filter(params, lambda p: p.startswith("id=")), lambda p: F.substring(p, 4, 1 << 30))
+    decoded = F.transform(ids, lambda x: F.coalesce(F.try_url_decode(x), F.regexp_replace(x, r"\+", " ")))
+    first = F.get(F.filter(decoded, lambda x: strip_unicode(x) != ""), 0)
     path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
     token = F.regexp_extract(path, r"/r/([A-Za-z0-9_-]+)", 1)
-    return F.when(first.isNotNull(), decoded).when(token != "", token)
+    return F.when(first.isNotNull(), first).when(token != "", token)
 
 
 def json_text(v: Column) -> Column:

@@ -4,7 +4,7 @@ PHI suggestions for unclassified questions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwarden.functions.deid import GENERALIZED, band, trimmed_integer
@@ -29,15 +29,19 @@ def deid_encrypt(admitted: DataFrame, key: str) -> DataFrame:
     """
     _check_key(key)
     rows = _protected(admitted, ["encrypt"])
-    k = F.lit(key)
-    enc = F.base64(F.aes_encrypt(F.col("answer"), k, F.lit("GCM")))
+    enc = F.base64(F.aes_encrypt(F.col("answer"), _secret(key), F.lit("GCM")))
     out = rows.select("seq", "pos", "form_id", F.col("rule.field_name").alias("field_name"), enc.alias("encrypted"))
     return out.withColumn("recovered", decrypt(F.col("encrypted"), key))
 
 
 def decrypt(encrypted, key: str):
     """Inverse of deid_encrypt; null when the key does not fit or the text is damaged."""
-    return F.try_aes_decrypt(F.unbase64(encrypted), F.lit(key), F.lit("GCM")).cast("string")
+    return F.try_aes_decrypt(F.unbase64(encrypted), _secret(key), F.lit("GCM")).cast("string")
+
+
+def _secret(key: str) -> Column:
+    """The key as the value of a one-row table, so that query plans and event logs do not show it."""
+    return SparkSession.active().createDataFrame([(key,)], "secret string").scalar()
 
 
 def _check_key(key: str):

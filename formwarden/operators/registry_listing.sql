@@ -14,10 +14,8 @@ WITH last AS (
          l.duplicates
   FROM registry r JOIN last l ON r.form_id = l.form_id AND r.seq = l.seq
 )
-, flows_listed AS (
-  SELECT display_name, state, row_number() OVER () AS listed FROM flows
-), last_state AS (
-  SELECT display_name, arg_max(state, listed) AS state FROM flows_listed GROUP BY display_name
+, last_state AS (
+  SELECT display_name, max(state) AS state FROM flows GROUP BY display_name
 )
 SELECT CAST(row_number() OVER (ORDER BY e.seq) AS INTEGER) AS position,
        e.form_id,

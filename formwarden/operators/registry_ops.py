@@ -174,6 +174,27 @@ def register_forms(requests: DataFrame, resolved: DataFrame):
     return outcomes, first
 
 
+def reregistration_review(outcomes: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Forms registered again with another answer on patient data than the one the registry holds.
+
+    outcomes: of register_forms against the resolved registry.
+    """
+    valid = outcomes.where("status_code = 200").withColumn("_repeat", F.col("status") == "already_registered")
+    repeats = valid.where("_repeat").groupBy("form_id").agg(
+        F.count(F.lit(1)).alias("repeats"),
+        F.count_if("has_phi").alias("_phi"),
+        F.max_by("has_phi", "seq").alias("latest_phi"),
+        F.max("seq").alias("latest_seq"),
+    )
+    held = resolved.select("form_id", F.col("has_phi").alias("registered_phi")).unionByName(
+        valid.where("not _repeat").select("form_id", F.col("has_phi").alias("registered_phi"))
+    )
+    differing = F.when(F.col("registered_phi"), F.col("repeats") - F.col("_phi")).otherwise(F.col("_phi"))
+    return repeats.join(held, "form_id").withColumn("differing", differing).where("differing > 0").select(
+        "form_id", "registered_phi", "repeats", "differing", "latest_phi", "latest_seq"
+    )
+
+
 def new_registry_entries(first: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry rows (raw registry layout) for newly registered forms."""
     top = registry.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")).first()["top"]
@@ -315,10 +336,9 @@ def registry_lifecycle_replay(registry_resolved: DataFrame, registrations: DataF
 # --------------------------------------------------------- listing and removal
 
 def flow_states(resolved: DataFrame, flows: DataFrame, flow_prefix: str = "Form delivery - ") -> DataFrame:
-    """Per form: the state of the flow named flow_prefix + form_name (the one listed
-    last when several share the name), else 'Not deployed'."""
-    listed = flows.select("display_name", "state", F.monotonically_increasing_id().alias("_order"))
-    last_state = listed.groupBy("display_name").agg(F.max_by("state", F.col("_order")).alias("_state"))
+    """Per form: the state of the flow named flow_prefix + form_name (the last in text
+    order when several share the name), else 'Not deployed'."""
+    last_state = flows.groupBy("display_name").agg(F.max("state").alias("_state"))
     rows = resolved.select("form_id", F.concat(F.lit(flow_prefix), F.col("form_name")).alias("_flow"))
     joined = rows.join(last_state, rows["_flow"] == last_state["display_name"], "left")
     return joined.select("form_id", F.coalesce("_state", F.lit("Not deployed")).alias("flow_state"))

@@ -3,8 +3,8 @@
 `root` is the folder holding the deployment's tables. Report times default to
 the first midnight after the latest event in the table a query reads.
 Functions whose job also writes (ingest, registry changes, rebuilds, sweeps)
-write below a fresh folder under spark.checkpoint.dir and return what they
-wrote, read back.
+take the folder of a lasting store, on which each run builds upon the one
+before. Without one they write below a fresh folder under spark.checkpoint.dir.
 """
 
 from __future__ import annotations
@@ -12,12 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwarden.operators import access, audits, drift, ingest, prescreen, privacy, registry_ops, reports, telemetry
+from formwarden.operators import (
+    access,
+    audits,
+    drift,
+    ingest,
+    prescreen,
+    privacy,
+    registry_ops,
+    reports,
+    reviews,
+    telemetry,
+)
 from formwarden.plans import audit_jobs, common
 from formwarden.plans.ingest_job import read_layer, run_ingest
-from formwarden.plans.registry_store import write_registry
+from formwarden.plans.registry_store import next_version_path, open_registry, write_registry
 from formwarden.session import new_run_dir
-from formwarden.sources import layer_store, listings
+from formwarden.sources import layer_store, listings, registry_documents
 from formwarden.sources.registry import resolve_registry
 from formwarden.sources.tables import read_table
 
@@ -115,48 +126,76 @@ def registry_listing(spark: SparkSession, root: str, flow_prefix: str = "Form de
     return registry_ops.registry_listing(common.registry(spark, root), read_table(spark, root, "flows"), flow_prefix)
 
 
-def remove_forms(spark: SparkSession, root: str, ids=None) -> DataFrame:
-    """Remove the given forms (all forms when ids is None) and write the next registry version.
+def _stored_registry(spark: SparkSession, root: str, store: str | None) -> tuple[DataFrame, str, int]:
+    """The registry that a change starts from, its store and its version there."""
+    store = store or new_run_dir(spark, "registry")
+    current, version = open_registry(spark, store, read_table(spark, root, "registry"))
+    return current, store, version
 
-    The stored registry is never changed; the next version is written to a
-    fresh folder whose path is returned in the `registry_version_path` column.
-    """
-    reg_raw = read_table(spark, root, "registry")
-    resolved = common.registry(spark, root)
-    id_df = None if ids is None else spark.createDataFrame([(i,) for i in ids], "form_id string")
-    result = registry_ops.remove_forms(resolved, id_df)
+
+def remove_forms(spark: SparkSession, root: str, ids, store: str | None = None) -> DataFrame:
+    """Remove the given forms and write the next registry version."""
+    wanted = spark.createDataFrame([(i,) for i in ids], "form_id string")
+    return _removed(spark, root, wanted, store)
+
+
+def remove_all_forms(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Purge the registry: its next version has no form."""
+    return _removed(spark, root, None, store)
+
+
+def _removed(spark: SparkSession, root: str, wanted: DataFrame | None, store: str | None) -> DataFrame:
+    current, store, version = _stored_registry(spark, root, store)
+    result = registry_ops.remove_forms(resolve_registry(current), wanted)
     removed = result.where("removed").select("form_id")
-    out = new_run_dir(spark, "registry")
-    write_registry(reg_raw.join(removed, "form_id", "left_anti"), out, None)
+    write_registry(current.join(removed, "form_id", "left_anti"), store, version)
     return result
 
 
-def register_forms(spark: SparkSession, root: str) -> DataFrame:
+def register_forms(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Apply registration requests in seq order and write the next registry version."""
-    reg_raw = read_table(spark, root, "registry")
+    current, store, version = _stored_registry(spark, root, store)
     outcomes, first = registry_ops.register_forms(
-        read_table(spark, root, "registration_requests"), common.registry(spark, root)
+        read_table(spark, root, "registration_requests"), resolve_registry(current)
     )
-    out = new_run_dir(spark, "registry")
-    nxt = reg_raw.unionByName(registry_ops.new_registry_entries(first, reg_raw))
-    write_registry(nxt, out, None)
+    write_registry(current.unionByName(registry_ops.new_registry_entries(first, current)), store, version)
     return outcomes.drop("received_at", "body")
 
 
+def reregistration_review(spark: SparkSession, root: str) -> DataFrame:
+    """Forms registered again with another answer on patient data than the registry holds."""
+    resolved = common.registry(spark, root)
+    outcomes, _ = registry_ops.register_forms(read_table(spark, root, "registration_requests"), resolved)
+    return registry_ops.reregistration_review(outcomes, resolved)
+
+
+def registry_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What each saved registry document changed, and how many forms it holds."""
+    return registry_documents.registry_versions(read_table(spark, root, "registry_documents"))
+
+
+def registry_restore(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """The registry restored from a saved document (default: the newest readable one).
+
+    The restored registry is also exported, as one JSON document in a fresh folder."""
+    restored = registry_documents.restore_registry(read_table(spark, root, "registry_documents"), version)
+    registry_documents.registry_document(restored).write.text(new_run_dir(spark, "registry_document"))
+    return restored
+
+
 def form_name_derive(spark: SparkSession, root: str) -> DataFrame:
     """Display and table names derived from registration requests, with collisions."""
     return registry_ops.form_name_derive(read_table(spark, root, "registration_requests"),
                                          common.registry(spark, root))
 
 
-def activate_forms(spark: SparkSession, root: str) -> DataFrame:
+def activate_forms(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Apply activation requests in seq order and write the next registry version."""
-    reg_raw = read_table(spark, root, "registry")
+    current, store, version = _stored_registry(spark, root, store)
     outcomes, activated = registry_ops.activate_forms(
-        read_table(spark, root, "activation_requests"), common.registry(spark, root)
+        read_table(spark, root, "activation_requests"), resolve_registry(current)
     )
-    out = new_run_dir(spark, "registry")
-    write_registry(registry_ops.apply_activations(reg_raw, activated), out, None)
+    write_registry(registry_ops.apply_activations(current, activated), store, version)
     return outcomes
 
 
@@ -186,9 +225,11 @@ def payload_validation(spark: SparkSession, root: str) -> DataFrame:
     return p.select("seq", F.col("error").isNull().alias("valid"), "error")
 
 
-def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Batch ingest into raw, curated, dead-letter and outcome tables; returns the outcomes."""
-    out = new_run_dir(spark, "ingest")
+def ingest_responses(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Batch ingest into raw, curated, dead-letter and outcome tables; returns the outcomes.
+
+    A later run on the same store takes only the rows that have landed since."""
+    out = store or new_run_dir(spark, "ingest")
     run_ingest(
         spark, read_table(spark, root, "landing", spread=True), common.registry(spark, root),
         f"{out}/raw", f"{out}/curated", f"{out}/deadletter", f"{out}/outcomes",
@@ -216,11 +257,15 @@ def field_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ingest.field_quarantine(common.admitted(spark, root))
 
 
-def failure_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Dead-letter records of failed responses and registrations."""
+def failure_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Dead-letter records of failed responses and registrations, appended to a table that has each once."""
     resolved = common.registry(spark, root)
     regs, _ = registry_ops.register_forms(read_table(spark, root, "registration_requests"), resolved)
-    return audits.failure_feed(common.admitted(spark, root), regs, resolved)
+    feed = audits.failure_feed(common.admitted(spark, root), regs, resolved)
+    out = store or new_run_dir(spark, "dead_letters")
+    known = _read_or_empty(spark, out, "source string, seq bigint").select("source", "seq")
+    feed.join(known, ["source", "seq"], "left_anti").select(feed.columns).write.mode("append").parquet(out)
+    return spark.read.schema(feed.schema).parquet(out)
 
 
 def retry_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -243,20 +288,27 @@ def deid_encrypt(spark: SparkSession, root: str, key: str | None = None) -> Data
     return privacy.deid_encrypt(common.admitted(spark, root), common.deid_key(spark, key))
 
 
-def reidentify(spark: SparkSession, root: str, key: str | None = None, pairs=None,
+def reidentify(spark: SparkSession, root: str, pairs, key: str | None = None,
                access_log: str | None = None) -> DataFrame:
     """Decrypt requested (seq, field_name) pairs and record every recovery.
 
-    With no pairs given, every encrypted pair is requested. The recoveries are
-    appended to an access log table (a fresh folder when none is given).
+    The recoveries are appended to an access log table (a fresh folder when none is given).
     """
+    wanted = spark.createDataFrame(list(pairs), "seq bigint, field_name string")
+    return _reidentified(spark, root, wanted, key, access_log)
+
+
+def reidentify_all(spark: SparkSession, root: str, key: str | None = None,
+                   access_log: str | None = None) -> DataFrame:
+    """Decrypt every encrypted answer and record every recovery."""
+    return _reidentified(spark, root, None, key, access_log)
+
+
+def _reidentified(spark: SparkSession, root: str, wanted: DataFrame | None, key: str | None,
+                  access_log: str | None) -> DataFrame:
     k = common.deid_key(spark, key)
     enc = privacy.deid_encrypt(common.admitted(spark, root), k)
-    if pairs is None:
-        req = enc.select("seq", "field_name")
-    else:
-        req = spark.createDataFrame(list(pairs), "seq bigint, field_name string")
-    out = privacy.reidentify(enc, k, req)
+    out = privacy.reidentify(enc, k, enc if wanted is None else wanted)
     log_path = access_log or f"{new_run_dir(spark, 'reidentify')}/access_log"
     out.select("seq", "field_name", F.col("value").isNotNull().alias("recovered"),
                F.current_timestamp().alias("requested_at")).write.mode("append").parquet(log_path)
@@ -286,15 +338,28 @@ def audit_sample(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return audits.audit_sample(ingest.curated_layer_rows(given), n)
 
 
-def department_scope(spark: SparkSession, root: str, departments=None, field: str = "department") -> DataFrame:
-    """Curated rows of the viewer's departments (every department when none are given)."""
-    cur = ingest.curated_layer_rows(common.admitted(spark, root))
-    if departments is None:
-        hits = F.filter("fields", lambda f: (f["field_name"] == F.lit(field)) & f["value"].isNotNull())
-        return cur.select("seq", "form_id", F.get(hits, 0)["value"].alias("department")).where(
-            F.col("department").isNotNull()
-        )
-    return audits.department_scope(cur, departments, field)
+def department_scope(spark: SparkSession, root: str, viewer: str | None = None, field: str = "department") -> DataFrame:
+    """Curated rows that a viewer (default: each one) may see, by department."""
+    grants = read_table(spark, root, "entitlements")
+    if viewer is not None:
+        grants = grants.where(F.col("viewer") == viewer)
+    curated = ingest.curated_layer_rows(common.admitted(spark, root))
+    return audits.department_scope(curated, grants, field).select("viewer", "seq", "form_id", "department")
+
+
+def linked_records(spark: SparkSession, root: str) -> DataFrame:
+    """Responses that share a hashed identifier, such as one person's answers to several forms."""
+    return reviews.linked_records(common.admitted(spark, root))
+
+
+def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Per form, how many responses can be singled out by their generalised answers."""
+    return reviews.reidentification_risk(common.admitted(spark, root))
+
+
+def phi_content_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Registered questions whose unprotected answers look like patient data."""
+    return reviews.phi_content_scan(common.admitted(spark, root))
 
 
 def _ingested(spark: SparkSession, root: str):
@@ -364,22 +429,27 @@ def layer_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def retention_sweep(spark: SparkSession, root: str, months: int | None = None, now=None) -> DataFrame:
+def retention_sweep(spark: SparkSession, root: str, months: int | None = None, now=None,
+                    store: str | None = None) -> DataFrame:
     """Split the raw layer into kept and expired rows.
 
     months: the retention period; when not given, the session setting
     `formwarden.retention.months`, else the documented seven years. Kept rows
-    are written as a new version of the layer; expired rows go to their own
-    table for disposal.
+    are written as the next version of the layer; expired rows go to a table
+    apart from it, for disposal.
     """
     layer = read_table(spark, root, "raw_layer", spread=True)
     if months is None:
         months = int(spark.conf.get("formwarden.retention.months", str(DEFAULT_RETENTION_MONTHS)))
     now = now or common.as_of(layer.select(F.try_to_timestamp("ingested_at").alias("t")), "t")
     swept = layer_store.retention_sweep(layer, now, months)
-    out = new_run_dir(spark, "retention")
-    swept.write.mode("errorifexists").partitionBy("expired").parquet(out)
-    return spark.read.parquet(out).select(*layer_store.LEGACY_COLUMNS, F.col("expired").cast("boolean"))
+    out = store or new_run_dir(spark, "retention")
+    parts = []
+    for name, expired in (("layer", False), ("expired", True)):
+        path = next_version_path(spark, f"{out}/{name}")
+        swept.where(F.col("expired") == expired).write.mode("errorifexists").parquet(path)
+        parts.append(spark.read.schema(swept.schema).parquet(path))
+    return parts[0].unionByName(parts[1])
 
 
 def layer_schema_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -391,11 +461,13 @@ def layer_schema_merge(spark: SparkSession, root: str) -> DataFrame:
     return legacy.unionByName(current.select(*legacy.columns))
 
 
-def curated_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Curated rows regenerated from the stored raw layer under today's rules,
-    written as a new curated version partitioned by target_table."""
+def curated_rebuild(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Curated rows regenerated from the stored raw layer under today's rules.
+
+    They are written as the next complete version of the curated layer, partitioned
+    by target_table: it replaces every table, and forms without PHI rules have none."""
     rebuilt = audits.curated_rebuild(read_table(spark, root, "raw_layer", spread=True), common.registry(spark, root))
-    out = new_run_dir(spark, "curated_rebuild")
+    out = next_version_path(spark, store or new_run_dir(spark, "curated_rebuild"))
     rebuilt.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(out)
     return spark.read.parquet(out).select(
         "target_table", "response_id", "form_id", "submitted_at", "respondent_email", "ingested_at", "fields"
@@ -473,6 +545,12 @@ def failures_by_form(spark: SparkSession, root: str, now=None) -> DataFrame:
     return telemetry.failures_by_form(r, now or common.as_of(r, "timestamp"))
 
 
+def failure_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests by probable cause: exceptions and failed calls of the same operation."""
+    logs = [read_table(spark, root, name) for name in ("request_log", "dependency_log", "exception_log")]
+    return telemetry.failure_diagnosis(*logs)
+
+
 def service_health(spark: SparkSession, root: str, now=None, hours: int = 24) -> DataFrame:
     """Health grades of the ingest service."""
     r = _requests(spark, root)

@@ -8,20 +8,29 @@ the same version number fails instead of replacing it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formwarden.session import configure
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        versions = spark.read.parquet(root).select("version").distinct()
-    except Exception as exc:  # no version written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    row = versions.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    """The greatest version that was written completely, also if it has no rows; None before the first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in files), default=None)
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Where the next complete version of a table below root belongs."""
+    latest = latest_version(spark, root)
+    return f"{root}/version={0 if latest is None else latest + 1}"
+
+
+def open_registry(spark: SparkSession, root: str, initial: DataFrame) -> tuple[DataFrame, int]:
+    """The latest registry below root and its version; the initial one is stored first where there is none."""
+    version = latest_version(spark, root)
+    if version is None:
+        version = write_registry(initial, root, None)
+    return read_registry(spark, root, version), version
 
 
 def read_registry(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
