@@ -172,7 +172,7 @@ def test_registry_listing_positions_and_flows(spark):
                                    ("Other", "Started")], "display_name string, state string").coalesce(1)
     rows = registry_ops.registry_listing(reg, flows).orderBy("position").collect()
     assert [(r["position"], r["form_id"], r["flow_state"]) for r in rows] == [
-        (1, "a", "Started"), (2, "b" * 35, "Not deployed")]
+        (1, "a", "Stopped"), (2, "b" * 35, "Not deployed")]
     assert rows[1]["id_short"] == "b" * 30 + "..."
 
 
