@@ -18,9 +18,11 @@ documents get places of their own; an empty table gives no pieces.
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,10 +39,12 @@ UNIT = 8
 #: Pieces of one length that are ranked together.
 RANKED = 100_000
 #: How the byte-level tokenizer splits a text.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+#: White-space characters in a row that SPLIT is not asked to look behind: it can step back over a million at most.
+LONG_GAP = 100_000
 
 
-def byte_level_encoder(path: str) -> tiktoken.Encoding:
+def byte_level_encoder(path: str) -> Callable[[str], list[int]]:
     """A fast encoder with the vocabulary of a byte-level tokenizer's file."""
     with open(path, encoding="utf-8") as file:
         document = json.load(file)
@@ -48,7 +52,19 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     byte_of = {letter: b for b, letter in byte_letters().items()}
     vocabulary = document["model"]["vocab"].items()
     ranks = {bytes(byte_of[x] for x in token): i for token, i in vocabulary if token not in special}
-    return tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    # The last character of a gap goes with the word after it, but not with a special token. A text cut
+    # before that character has the same tokens, and the gap then ends its part, where no step back is needed.
+    blank, other = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+    specials = "|".join(map(re.escape, special)) or "(?!)"
+    gap = re.compile(f"(?<!{blank}){blank}{{{LONG_GAP},}}(?={blank}(?!{specials}){other})")
+
+    def encode(text: str) -> list[int]:
+        cuts = [m.end() for m in gap.finditer(text)] if len(text) > LONG_GAP else []
+        parts = (text[a:b] for a, b in pairwise([0, *cuts, len(text)]))
+        return [token for part in parts for token in encoding.encode(part, allowed_special="all")]
+
+    return encode
 
 
 def cut(total: int, length: int) -> list[int]:
@@ -64,11 +80,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int =
     """(doc_id, start, length, ids_crc32, doc_tokens): every document's ids and an end token, cut at the length."""
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_level_encoder(tokenizer)
+        encode = byte_level_encoder(tokenizer)
         for batch in batches:
             out = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end], "<u4")
+                ids = np.array([*encode(text or ""), end], "<u4")
                 at = 0
                 for size in cut(len(ids), length):
                     out.append((doc, at, size, zlib.crc32(ids[at : at + size].tobytes()), len(ids)))

@@ -156,6 +156,14 @@ def test_token_digests(docs):
         assert found[doc]["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
 
 
+@pytest.mark.parametrize("after", ["", "word", "!", "\x1c", "<|endoftext|>x", "é \n y" + "\n" * 1_100_000 + "z"])
+def test_long_gaps_have_the_tokenizers_tokens(after):
+    # Texts made up for the test.
+    library, encode = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), packing.byte_level_encoder(tokenizer("byte_bpe_50k.json"))
+    text = "a" + " \n\u3000" * 400_000 + " " + after
+    assert encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     sizes = {d: 1 + len(library.encode(t, add_special_tokens=False).ids) for d, t in texts_of(docs).items()}
