@@ -6,7 +6,8 @@ of which any is known. A text's language is the one with the largest sum.
 
 Defined results for odd input: `und` with score 0 for texts that are null or
 have no letter; repeated rows get equal results; ties go to the language first
-in the alphabet; without any labelled text every language is `und`.
+in the alphabet; without any labelled text every language is `und`, and only
+texts without letters are dropped.
 """
 
 from __future__ import annotations
@@ -115,10 +116,16 @@ class WordRows(dict):
         return self.scores[rows].sum(axis=0)
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-case words of a text; none if it has no letter."""
+    words = WORD.findall((text or "").lower())
+    return words if any(c.isalpha() for w in words for c in w) else []
+
+
 def identify(text: str | None, rows: WordRows) -> tuple[str, float]:
     """Language of a text and its share of the likelihood."""
-    words = WORD.findall((text or "").lower())
-    if not rows.model.languages or not any(c.isalpha() for w in words for c in w):
+    words = words_of(text)
+    if not rows.model.languages or not words:
         return UNDETERMINED, 0.0
     total = rows.total(words)
     best = int(total.argmax())
@@ -141,13 +148,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """The rows whose text has a language with at least the given share of the likelihood, all columns unchanged."""
+    """The rows whose text has a language with at least the given share of the likelihood, all columns unchanged.
+
+    A model that has learnt no language cannot tell them apart: it keeps every text with letters.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def clear(text: str | None, rows: WordRows) -> bool:
+        if not rows.model.languages:
+            return bool(words_of(text))
+        name, share = identify(text, rows)
+        return name != UNDETERMINED and share >= least_share
+
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = WordRows(shared.value)
         for batch in batches:
-            found = [identify(text, rows) for text in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array([name != UNDETERMINED and share >= least_share for name, share in found], pa.bool_()))
+            yield batch.filter(pa.array([clear(text, rows) for text in batch.column("text").to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(of, docs.schema)

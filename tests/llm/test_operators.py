@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from formwarden.llm import (
     bpe,
     bwt,
@@ -197,6 +198,13 @@ def test_languages(spark):
     assert language_id.keep_identified(table, model).count() == 42
 
 
+def test_texts_stay_when_no_language_was_learnt(spark):
+    rows = [(1, "some words", None), (2, "12 -", None), (3, None, None), (4, "слова", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
 def test_line_field_tells_good_lines_from_bad():
     good, bad = "The river runs to the sea.\nIt is a long way down.", "BUY!!! $$$ NOW!!!\n### ***"
     texts = [line_quality.line_measures(t) for t in [good, bad, good + "\n" + good, bad + "\n" + bad, good + "\n" + bad] * 8]
