@@ -40,6 +40,8 @@ class LanguageModel:
     words: dict[str, tuple[float, ...]]
     grams: dict[str, tuple[float, ...]]
     unseen: tuple[float, ...]
+    #: By how much, a word, a text in each language is usually ahead in it of the next language.
+    leads: tuple[float, ...]
 
     def score(self, word: str) -> tuple[float, ...]:
         """Log likelihood of one lower-case word in each language."""
@@ -77,7 +79,7 @@ def train_language_model(
     words_table = _frequent(counts, vocabulary).toPandas()
     grams_table = _frequent(of_grams, grams).toPandas()
     words, unseen = _log_frequencies(words_table, languages)
-    return LanguageModel(languages, words, _log_frequencies(grams_table, languages)[0], unseen)
+    return LanguageModel(languages, words, _log_frequencies(grams_table, languages)[0], unseen, _usual_leads(words, languages))
 
 
 def _frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -95,6 +97,15 @@ def _log_frequencies(table: pd.DataFrame, languages: list[str]) -> tuple[dict[st
     return dict(zip(table["term"], map(tuple, logs.tolist()), strict=True)), tuple(np.log(0.5 / totals).tolist())
 
 
+def _usual_leads(words: dict[str, tuple], languages: list[str]) -> tuple[float, ...]:
+    """Mean log likelihood ratio, over a language's own words, to the language closest to it."""
+    logs, leads = np.array(list(words.values())).reshape(len(words), len(languages)), []
+    for own in range(len(languages)):
+        expected = np.exp(logs[:, own]) @ logs
+        leads.append(float((expected[own] - np.delete(expected, own)).min(initial=np.inf)))
+    return tuple(leads)
+
+
 class WordRows(dict):
     """Row of each word in a growing matrix of scores."""
 
@@ -147,22 +158,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(of, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """The rows whose text has a language with at least the given share of the likelihood, all columns unchanged.
+def clearly_ahead(text: str | None, rows: WordRows, least_lead: float) -> bool:
+    """Whether one language leads by the given part of its usual lead a word.
 
-    A model that has learnt no language cannot tell them apart: it keeps every text with letters.
+    The likelihood of a whole text nearly always favours one language, even one that the text is not in.
+    The lead a word stays small in texts of mixed languages and of languages that were not learnt.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    words = words_of(text)
+    if len(rows.model.languages) < 2 or not words:
+        return bool(words)
+    total = rows.total(words)
+    best = int(total.argmax())
+    lead = (total[best] - np.delete(total, best).max()) / len(words)
+    return bool(lead >= least_lead * rows.model.leads[best])
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least_lead: float = 1 / 3) -> DataFrame:
+    """The rows whose text has a language clearly ahead of the others, all columns unchanged.
 
-    def clear(text: str | None, rows: WordRows) -> bool:
-        if not rows.model.languages:
-            return bool(words_of(text))
-        name, share = identify(text, rows)
-        return name != UNDETERMINED and share >= least_share
+    A model that has learnt fewer than two languages cannot tell them apart: it keeps every text with letters.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = WordRows(shared.value)
         for batch in batches:
-            yield batch.filter(pa.array([clear(text, rows) for text in batch.column("text").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([clearly_ahead(text, rows, least_lead) for text in batch.column("text").to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(of, docs.schema)

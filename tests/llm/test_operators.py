@@ -205,6 +205,16 @@ def test_texts_stay_when_no_language_was_learnt(spark):
     assert {r["doc_id"] for r in kept.collect()} == {1, 4}
 
 
+def test_only_texts_with_a_language_clearly_ahead_stay(spark):
+    # Made-up languages; the last one is not learnt.
+    first, second, other = "aba cada baca ", "xyz zyxo oxy ", "mnu nuk kunu "
+    rows = [(i, (first if i % 2 else second) * 20, "aa" if i % 2 else "xx") for i in range(40)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [first * 30, second * 30, first * 25 + second * 5, first * 16 + second * 14, other * 30]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in language_id.keep_identified(table, model).collect()} == {0, 1, 2}
+
+
 def test_line_field_tells_good_lines_from_bad():
     good, bad = "The river runs to the sea.\nIt is a long way down.", "BUY!!! $$$ NOW!!!\n### ***"
     texts = [line_quality.line_measures(t) for t in [good, bad, good + "\n" + good, bad + "\n" + bad, good + "\n" + bad] * 8]
