@@ -41,7 +41,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; a document may end up empty."""
-    left = suffix_dedup.remove_repeats(docs, span=50).select("doc_id", suffix_dedup.as_text("kept").alias("text"))
+    left = suffix_dedup.remove_repeats(docs, span=50).select("doc_id", suffix_dedup.remaining_text().alias("text"))
     others = docs.drop("text")
     if "n_chars" in others.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast("long"))

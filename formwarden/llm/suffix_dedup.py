@@ -267,6 +267,15 @@ def _repeated_windows(span: int) -> Callable:
     return of
 
 
+def whole_letters(text: np.ndarray, gone: np.ndarray) -> bytes | None:
+    """What remains without letters of which a part is gone; None if no cut goes through a letter."""
+    within = text & 0xC0 == 0x80
+    if not np.any(within[1:] & (gone[1:] != gone[:-1])):
+        return None
+    letter = np.cumsum(~within) - 1
+    return text[np.bincount(letter, gone)[letter] == 0].tobytes()
+
+
 def _cut_out(span: int) -> Callable:
     """Documents without the bytes that their repeated windows cover."""
 
@@ -287,15 +296,15 @@ def _cut_out(span: int) -> Callable:
         for doc, at, text in _documents(row):
             gone = covered[at : at + len(text)]
             spans = int(gone[:1].sum()) + np.count_nonzero(gone[1:] & ~gone[:-1])
-            out.append((doc, len(text), int(gone.sum()), spans, text[~gone].tobytes()))
-        return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            out.append((doc, len(text), int(gone.sum()), spans, text[~gone].tobytes(), whole_letters(text, gone)))
+        return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "letters"])
 
     return of
 
 
-def as_text(kept: str) -> Column:
-    """Remaining bytes as text; letters of which only a part remains are left out."""
-    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
+def remaining_text() -> Column:
+    """What remains of a document as text; letters of which only a part remains are left out."""
+    return F.coalesce("letters", "kept").cast("string")
 
 
 def _bucketed(rows: DataFrame, key: str) -> DataFrame:
@@ -307,7 +316,10 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) of every document; kept holds the bytes that remain."""
+    """(doc_id, n_bytes, n_removed, n_spans, kept, letters) of every document.
+
+    kept holds the bytes that remain; letters holds those of whole letters, where that is less, and else null.
+    """
     known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     chunks = known.mapInPandas(_chunks, "chunk long, ids binary, sizes binary, text binary")
     chunks = _bucketed(chunks, "chunk")
@@ -320,6 +332,6 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     found = stored(strings.groupBy("bucket").applyInPandas(_repeated_windows(span), FOUND), "repeats")
     found = found.groupBy("chunk").agg(F.collect_list(F.struct("places", "masks")).alias("found"))
     left = chunks.join(found.hint("shuffle_hash"), "chunk", "left").mapInPandas(
-        _cut_out(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        _cut_out(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, letters binary"
     )
     return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -140,6 +140,16 @@ def test_repeated_passages(docs):
     assert {d: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for d, r in found.items()} == expected
 
 
+def test_cuts_take_partial_letters_only(spark):
+    # Texts made up for the test; the replacement character stands in them from the start.
+    shared = "0123456789" * 5
+    texts = ["\ufffd clean \ufffd", f"é{shared}é", f"è{shared}è \ufffd", f"\ufffd {shared} \ufffd"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, table, "").collect()}
+    # "é" and "è" have the same first byte, which is cut with the passage before it.
+    assert found == {0: texts[0], 1: texts[1], 2: "è \ufffd", 3: "\ufffd  \ufffd"}
+
+
 @pytest.mark.parametrize("text", ["", "AB<|endoftext|>cd's", "ΑΣ é  x\x1cy İ ²½ 12 👩‍👧", "don't\n\nSTOP...now!!"])
 def test_tokens_equal_the_tokenizers(text):
     library, encoder = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), bpe.FragmentEncoder(tokenizer("word_bpe_49k.json"))
