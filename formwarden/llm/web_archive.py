@@ -11,8 +11,8 @@ tree, so that ranges in order give the history of every URL. Boundaries include
 time and page, which splits even a single URL's captures over many ranges.
 
 Defined results for odd input: a null payload is empty; a null URL has an empty
-key; repeated rows are captures of their own; an empty table gives no archives
-and no rows.
+key; a null time or id comes before all others; repeated rows are captures of
+their own; an empty table gives no archives and no rows.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 2000
 #: Captures that one task merges.
 CAPTURES_PER_RANGE = 50_000
+#: Stands for a null id in archives.
+NO_ID = -(2**63)
 CAPTURE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url_key string, captured string, archive string"
 
 
@@ -55,10 +57,15 @@ def _head(*lines: Column | str) -> Column:
     return F.concat(*parts)
 
 
+def _filled(pages: DataFrame) -> DataFrame:
+    """The pages with values in place of null ids and times."""
+    return pages.withColumns({"page_id": F.coalesce("page_id", F.lit(NO_ID)), "captured": F.coalesce("captured", F.lit(""))})
+
+
 def warc_records(pages: DataFrame) -> DataFrame:
     """Rows of (page_id, url, html, captured) as rows of one text: a WARC record without its end."""
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select(
+    rows = _filled(pages).select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20").alias("url"),
         html.alias("html"), F.octet_length(html).alias("size"), F.sha1(html).alias("digest"), "captured",
     )
@@ -158,7 +165,7 @@ def _boundaries(pages: DataFrame, ranges: int) -> list[tuple]:
     """Keys that part the captures into ranges of about equal size, from a sample by hash of bounded size."""
     total = max(1, pages.count())
     share = min(1_000_000, 1_000_000 * 200 * ranges // total)
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share).select("url", "captured", "page_id")
+    sample = _filled(pages).where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share).select("url", "captured", "page_id")
     keys = sorted((url_key(r["url"]), r["captured"], r["page_id"]) for r in sample.collect())
     return [keys[i * len(keys) // ranges] for i in range(1, ranges)] if len(keys) >= ranges else []
 
@@ -194,4 +201,6 @@ def capture_history(pages: DataFrame) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     struct = ", ".join(":".join(c.split()) for c in CAPTURE.split(", "))
     runs = files.mapInPandas(slices, f"range int, captures array<struct<{struct}>>")
-    return runs.groupBy("range").applyInPandas(merge, f"{CAPTURE}, range int, place long")
+    history = runs.groupBy("range").applyInPandas(merge, f"{CAPTURE}, range int, place long")
+    unknown = {"page_id": NO_ID, "refers_to": NO_ID, "captured": ""}
+    return history.withColumns({name: F.nullif(name, F.lit(value)) for name, value in unknown.items()})

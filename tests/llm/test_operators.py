@@ -261,6 +261,17 @@ def test_archives_return_every_page(spark):
     assert keys == sorted(keys)
 
 
+def test_archives_return_pages_without_id_or_time(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "CAPTURES_PER_RANGE", 2)
+    long = "<p>page</p>" * 100
+    rows = [(1, None, long), (None, "2026-01-01T00:00:00Z", long), (None, None, "short"), (2, "2026-01-01T00:00:00Z", "short")]
+    pages = spark.createDataFrame(rows, "page_id long, captured string, html string").withColumn("url", F.lit("http://a.example/"))
+    found = web_archive.capture_history(pages).orderBy("range", "place").collect()
+    assert [(r["page_id"], r["captured"], r["refers_to"]) for r in found] == [
+        (None, None, None), (1, None, None), (None, "2026-01-01T00:00:00Z", 1), (2, "2026-01-01T00:00:00Z", None),
+    ]
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = np.random.default_rng(4)
     for count in range(9):
