@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwarden.llm import language_id, packing, quality_rules, simhash, suffix_dedup
@@ -32,21 +32,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return language_id.keep_identified(docs, model)
 
 
+def text_hash() -> Column:
+    """Tells the texts of one id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, in one row."""
-    found = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    first = found.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows equal in id and text count as one. Different texts without an id, or with the same id, have no
+    order among near copies: all of them stay, and they replace no other document.
+    """
+    of_id = docs.where("doc_id is not null").groupBy("doc_id")
+    texts = of_id.agg(F.min(text_hash()).alias("least"), F.max(text_hash()).alias("most"))
+    unclear = stored(texts.where("least != most").select("doc_id"), "shared_ids")
+    clear = docs.where("doc_id is not null").join(unclear, "doc_id", "left_anti")
+    found = simhash.near_duplicates(clear, shingle_words=3, radius=2)
+    copies = found.where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; a document may end up empty."""
-    left = suffix_dedup.remove_repeats(docs, span=50).select("doc_id", suffix_dedup.remaining_text().alias("text"))
-    others = docs.drop("text")
+    left = suffix_dedup.remove_repeats(docs, span=50)
+    left = left.select(F.col("doc_id").alias("id"), "text_hash", suffix_dedup.remaining_text().alias("text"))
+    others = docs.withColumn("hash", text_hash()).drop("text")
     if "n_chars" in others.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast("long"))
         others = others.drop("n_chars")
-    return others.join(left, "doc_id").select(docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
+    return others.join(left, same).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -36,6 +36,8 @@ from formwarden.llm.stored import stored
 
 #: Tokens that lengths are counted in.
 UNIT = 8
+#: Stands for a null id within a task, where a null would turn ids into fractions.
+NO_ID = 2**63 - 1
 #: Pieces of one length that are ranked together.
 RANKED = 100_000
 #: How the byte-level tokenizer splits a text.
@@ -92,7 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int =
             yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    return docs.select("doc_id", "text").mapInPandas(of, schema)
+    known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    return known.mapInPandas(of, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

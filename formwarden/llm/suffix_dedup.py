@@ -30,6 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ RUN = 32
 #: Bytes of strings whose transforms are merged at a time, and of one shard.
 MERGED_BYTES, SHARD_BYTES = 1 << 16, 1 << 14
 NO_ID = 2**63 - 1
+#: Seed of Spark's xxhash64.
+SEED = 42
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -296,8 +299,9 @@ def _cut_out(span: int) -> Callable:
         for doc, at, text in _documents(row):
             gone = covered[at : at + len(text)]
             spans = int(gone[:1].sum()) + np.count_nonzero(gone[1:] & ~gone[:-1])
-            out.append((doc, len(text), int(gone.sum()), spans, text[~gone].tobytes(), whole_letters(text, gone)))
-        return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "letters"])
+            digest = int.from_bytes(xxhash.xxh64_digest(text.tobytes(), SEED), "big", signed=True)
+            out.append((doc, digest, len(text), int(gone.sum()), spans, text[~gone].tobytes(), whole_letters(text, gone)))
+        return pd.DataFrame(out, columns=["doc_id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept", "letters"])
 
     return of
 
@@ -316,8 +320,9 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept, letters) of every document.
+    """(doc_id, text_hash, n_bytes, n_removed, n_spans, kept, letters) of every document.
 
+    text_hash is Spark's xxhash64 of the text, which tells documents with one id apart.
     kept holds the bytes that remain; letters holds those of whole letters, where that is less, and else null.
     """
     known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
@@ -332,6 +337,6 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     found = stored(strings.groupBy("bucket").applyInPandas(_repeated_windows(span), FOUND), "repeats")
     found = found.groupBy("chunk").agg(F.collect_list(F.struct("places", "masks")).alias("found"))
     left = chunks.join(found.hint("shuffle_hash"), "chunk", "left").mapInPandas(
-        _cut_out(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, letters binary"
+        _cut_out(span), "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept binary, letters binary"
     )
     return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

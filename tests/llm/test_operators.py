@@ -140,6 +140,18 @@ def test_repeated_passages(docs):
     assert {d: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for d, r in found.items()} == expected
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("one", "two", "three", "four", "five")]
+    rows = [(1, texts[0]), (2, texts[0]), (None, texts[1]), (None, texts[2]), (3, texts[3]), (3, texts[4]), (3, texts[4]), (2**62 + 1, "x")]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, n_chars long")
+    expected = {(1, texts[0]), *rows[2:6], rows[7]}
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "").localCheckpoint()
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == sorted((d or 0, t) for d, t in expected)
+    pieces = packing.token_pieces(docs, tokenizer("byte_bpe_50k.json")).select("doc_id").collect()
+    assert {r["doc_id"] for r in pieces} == {1, 3, None, 2**62 + 1}
+
+
 def test_cuts_take_partial_letters_only(spark):
     # Texts made up for the test; the replacement character stands in them from the start.
     shared = "0123456789" * 5
