@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwarden.llm import bpe, language_id, licenses, line_quality, packing, simhash, suffix_dedup, vector_search, web_archive
+from formwarden.llm import bpe, language_id, lexical_search, licenses, line_quality, packing, simhash, suffix_dedup
 from formwarden.llm import quality_rules as rules
+from formwarden.llm import token_files, vector_search
+from formwarden.session import new_run_dir
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -58,15 +63,6 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return vector_search.top_k(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
-def page_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Every page as read back from the archives it was written to, in the order of URL and capture.
-
-    The pages carry no times; they count as captured one second apart, in the order of their ids.
-    """
-    captured = F.date_format(F.timestamp_seconds(F.col("page_id")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    return web_archive.capture_history(_table(spark, tables, "pages").withColumn("captured", captured))
-
-
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as token pieces, placed in sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"))
@@ -84,3 +80,21 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What remains of every document without the 50-byte strings that earlier documents hold."""
     left = suffix_dedup.remove_repeats(_table(spark, tables, "documents"), span=50)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def corpus_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the corpus's token files."""
+    folder = new_run_dir(spark, "token_files")
+    token_files.write_tokens(_table(spark, tables, "documents"), folder, _tokenizer("word_bpe_49k.json"), end_id=2)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda row: zlib.crc32(row.astype("<u4").tobytes()))
+
+    read = token_files.read_tokens(spark, folder)
+    return read.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+
+
+def benchmark_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.ranked_search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), k=20)
