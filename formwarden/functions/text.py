@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ ISO_DATETIME = (
 # Keys of a pass-through body that carry metadata rather than answers.
 PASSTHROUGH_METADATA_KEYS = ("responder", "submitDate", "responseId")
 
+# Marks the end of a JSON text; no text can contain it by intention.
+_END = uuid.uuid4().hex
+
+# A number outside the strings of a JSON text, after everything that stands before it.
+_JSON_NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+# A value that starts like a number which may read differently once parsed: 3.50, 1e3, -0 or very long.
+CHANGING_NUMBER = r":\s*-?([0-9]+[.eE]|0|[0-9]{18})"
+
 # Python's str.strip() white space, as a regex usable by Spark.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -40,7 +51,7 @@ def strip_unicode(text: Column) -> Column:
 
 def variant_text(v: Column) -> Column:
     """A JSON value as answer text: null -> '', text as is, true/false -> 'True'/'False',
-    numbers as written, arrays and objects as compact JSON."""
+    integers as written, arrays and objects as compact JSON."""
     t = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(""))
@@ -54,8 +65,20 @@ def variant_text(v: Column) -> Column:
 def parse_whole_json(body: Column) -> Column:
     """The one JSON value that a body consists of; null when it is malformed or followed by more text."""
     # The parser stops after the first value, so the body is read as the first of two items.
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]'))), "$", "array<variant>")
-    return F.when((F.size(items) == 2) & (F.get(items, 1).cast("string") == "end"), F.get(items, 0))
+    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == _END, F.try_variant_get(items, "$[0]", "variant"))
+
+
+def quote_numbers(body: Column) -> Column:
+    """A JSON text with every number turned into a string of the same characters."""
+    return F.regexp_replace(body, _JSON_NUMBER, '$1"$2"')
+
+
+def loses_digits(v: Column) -> Column:
+    """True for a JSON number that may read differently once parsed, such as 3.50, 1e3 or -0."""
+    t = F.schema_of_variant(v)
+    number = t.isin("FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+    return number | ((t == "BIGINT") & (F.try_variant_get(v, "$", "bigint") == 0))
 
 
 def object_entries(value: Column) -> Column:

@@ -12,71 +12,44 @@ from formwarden.sources.listings import live_questions
 CHANGE_FIELDS = ("change_type", "question_id", "field_name", "old_value", "new_value")
 
 
-def _change(kind, qid, name, old, new):
-    return F.struct(
-        F.lit(kind).alias("change_type"),
-        qid.alias("question_id"),
-        name.cast("string").alias("field_name"),
-        old.cast("string").alias("old_value"),
-        new.cast("string").alias("new_value"),
-    )
-
+def _changes_by_form(checked: DataFrame) -> DataFrame:
+    """(form_id, changes) of forms whose rules or live questions differ, from (form_id, fields, questions).
 
-def _distinct_live(questions):
-    """Repeated live ids collapse to one entry at the first position with the last title."""
-    first = F.filter(
-        questions,
-        lambda q, i: ~F.exists(F.slice(questions, F.lit(1), i), lambda p: p["id"] == q["id"]),
-    )
-    return F.transform(
-        first,
-        lambda q: F.struct(
-            q["id"].alias("id"),
-            F.element_at(F.filter(questions, lambda p: p["id"] == q["id"]), -1)["title"].alias("title"),
-        ),
+    Rules and questions meet as rows, so a form's cost is in proportion to its size. A repeated live id counts
+    once, at its first place and with its last title. A rule without an id has no live question.
+    """
+    rules = explode_indexed(checked, "fields", ["form_id"], item="rule").select(
+        "form_id", "rule.question_id", F.col("pos").alias("rule_pos"), "rule.field_name")
+    live = explode_indexed(checked, "questions", ["form_id"], item="q").groupBy("form_id", F.col("q.id").alias("question_id")).agg(
+        F.min("pos").alias("live_pos"), F.max_by("q.title", "pos").alias("title"))
+    name, title = F.col("field_name"), F.col("title")
+    kind = F.when(F.col("rule_pos").isNull(), 0).when(F.col("live_pos").isNull(), 1).when(~name.eqNullSafe(title), 2)
+    change = F.struct(
+        kind.alias("kind"), F.coalesce("rule_pos", "live_pos").alias("pos"),
+        F.element_at(F.array(*map(F.lit, ("added", "removed", "renamed"))), kind + 1).alias("change_type"),
+        F.col("question_id"), name, name.alias("old_value"), title.alias("new_value"),
     )
+    met = rules.join(live, ["form_id", "question_id"], "full_outer").where(kind.isNotNull())
+    ordered = F.array_sort(F.collect_list(change))
+    return met.groupBy("form_id").agg(F.transform(ordered, lambda c: F.struct(*[c[k].alias(k) for k in CHANGE_FIELDS])).alias("changes"))
 
 
 def form_changes(resolved: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per checked form (fetch 200 or 404): form_id, form_name, changes array in order.
-
-    Both inputs hold one row per form, so this is a join of two per-form
-    tables followed by array work inside each row.
-    """
+    """Per checked form (fetch 200 or 404): form_id, form_name, and its changes: added, removed, then renamed."""
     lq = live_questions(listings).where(F.col("fetch_status").isin(200, 404))
-    df = resolved.select("form_id", "form_name", "fields").join(lq, "form_id", "inner")
-    live = _distinct_live(F.col("questions"))
-    rules = F.col("fields")
-    added = F.transform(
-        F.filter(live, lambda q: ~F.exists(rules, lambda r: r["question_id"] == q["id"])),
-        lambda q: _change("added", q["id"], F.lit(None), F.lit(None), q["title"]),
-    )
-    removed = F.transform(
-        F.filter(rules, lambda r: ~F.coalesce(F.exists(live, lambda q: q["id"] == r["question_id"]), F.lit(False))),
-        lambda r: _change("removed", r["question_id"], r["field_name"], r["field_name"], F.lit(None)),
-    )
-
-    def live_title(r):
-        return F.element_at(F.filter(live, lambda q: q["id"] == r["question_id"]), 1)["title"]
-
-    renamed = F.transform(
-        F.filter(
-            rules,
-            lambda r: F.exists(live, lambda q: q["id"] == r["question_id"])
-            & ~r["field_name"].eqNullSafe(live_title(r)),
-        ),
-        lambda r: _change("renamed", r["question_id"], r["field_name"], r["field_name"], live_title(r)),
-    )
-    deleted = F.array(
-        _change("removed", F.lit("*"), F.col("form_name"), F.lit("entire form deleted"), F.lit(None))
-    )
-    changes = F.when(F.col("fetch_status") == 404, deleted).otherwise(F.concat(added, removed, renamed))
-    return df.select("form_id", "form_name", changes.alias("changes"))
+    checked = resolved.select("form_id", "form_name", "fields").join(lq, "form_id", "inner")
+    found = _changes_by_form(checked.where("fetch_status = 200"))
+    deleted = F.array(F.struct(
+        F.lit("removed").alias("change_type"), F.lit("*").alias("question_id"), F.col("form_name").alias("field_name"),
+        F.lit("entire form deleted").alias("old_value"), F.lit(None).cast("string").alias("new_value")))
+    changes = F.when(F.col("fetch_status") == 404, deleted).otherwise(F.coalesce("changes", F.array()))
+    return checked.join(found, "form_id", "left").select("form_id", "form_name", changes.alias("changes"))
 
 
 def schema_drift_check(resolved: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per detected change: added, then removed, then renamed, per form."""
-    return explode_indexed(form_changes(resolved, listings), "changes", ["form_id"], pos="position", item="c").select("form_id", F.col("position").cast("int").alias("position"), *[F.col("c." + k).alias(k) for k in CHANGE_FIELDS])
+    rows = explode_indexed(form_changes(resolved, listings), "changes", ["form_id"], pos="position", item="c")
+    return rows.select("form_id", F.col("position").cast("int").alias("position"), *[F.col("c." + k).alias(k) for k in CHANGE_FIELDS])
 
 
 def drift_report(resolved: DataFrame, listings: DataFrame, now) -> DataFrame:

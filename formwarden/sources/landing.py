@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formwarden.functions.text import (
+    CHANGING_NUMBER,
     PASSTHROUGH_METADATA_KEYS,
     is_text,
+    loses_digits,
     object_entries,
     parse_iso_utc,
     parse_whole_json,
+    quote_numbers,
     variant_text,
 )
 
@@ -104,22 +107,30 @@ def validate_bodies(landing: DataFrame) -> DataFrame:
 
 
 def _passthrough_answers(body):
-    """Answers of a pass-through body, in document order, metadata keys skipped."""
-    entries = object_entries(
-        F.from_json(body, "struct<raw_response: map<string, variant>>")["raw_response"]
-    )
-    kept = F.filter(
-        entries,
-        lambda e: ~e["key"].isin(*PASSTHROUGH_METADATA_KEYS) & ~e["key"].startswith("@"),
-    )
-    return F.transform(
-        kept,
-        lambda e: F.struct(
-            e["key"].alias("question_id"), e["key"].alias("question"), variant_text(e["value"]).alias("answer")
+    """Answers of a pass-through body, in document order, metadata keys skipped and numbers as written."""
+
+    def entries(text, kind):
+        read = object_entries(F.from_json(text, f"struct<raw_response: map<string, {kind}>>")["raw_response"])
+        return F.filter(read, lambda e: ~e["key"].isin(*PASSTHROUGH_METADATA_KEYS) & ~e["key"].startswith("@"))
+
+    # Only bodies with numbers that parsing may change are read a second time, with their numbers as strings.
+    quoted = F.when(body.rlike(CHANGING_NUMBER), quote_numbers(body))
+    return F.zip_with(
+        entries(body, "variant"), F.coalesce(entries(quoted, "string"), F.array()),
+        lambda e, written: F.struct(
+            e["key"].alias("question_id"), e["key"].alias("question"),
+            F.when(loses_digits(e["value"]), written["value"]).otherwise(variant_text(e["value"])).alias("answer"),
         ),
     )
 
 
+def _metadata_text(v, body, key):
+    """A metadata value of a pass-through body as text, '' when missing or null, numbers as written."""
+    value = F.variant_get(v, f"$.raw_response.{key}", "variant")
+    written = F.try_variant_get(F.try_parse_json(quote_numbers(body)), f"$.raw_response.{key}", "string")
+    return F.when(_null_or_missing(value), F.lit("")).when(loses_digits(value), written).otherwise(variant_text(value))
+
+
 def parse_submissions(landing: DataFrame) -> DataFrame:
     """Typed submissions for every landing row.
 
@@ -140,19 +151,14 @@ def parse_submissions(landing: DataFrame) -> DataFrame:
         F.coalesce(direct, empty_answers)
     )
     body_rid = F.when(is_text(F.variant_get(v, "$.response_id", "variant")), F.variant_get(v, "$.response_id", "string"))
-    raw_rid = F.variant_get(v, "$.raw_response.responseId", "variant")
-    passthrough_rid = F.when(_null_or_missing(raw_rid), F.lit("")).otherwise(variant_text(raw_rid))
     response_id = (
         F.when(F.coalesce(body_rid, F.lit("")) != "", body_rid)
-        .when(passthrough, passthrough_rid)
+        .when(passthrough, _metadata_text(v, F.col("body"), "responseId"))
         .otherwise(F.lit(""))
     )
-    responder = F.variant_get(v, "$.raw_response.responder", "variant")
     body_mail = F.when(is_text(F.variant_get(v, "$.respondent_email", "variant")),
                        F.variant_get(v, "$.respondent_email", "string"))
-    email = F.when(
-        passthrough, F.when(_null_or_missing(responder), F.lit("")).otherwise(variant_text(responder))
-    ).otherwise(F.coalesce(body_mail, F.lit("")))
+    email = F.when(passthrough, _metadata_text(v, F.col("body"), "responder")).otherwise(F.coalesce(body_mail, F.lit("")))
     sub_text = F.when(is_text(F.variant_get(v, "$.submitted_at", "variant")), F.variant_get(v, "$.submitted_at", "string"))
     submitted = F.coalesce(parse_iso_utc(sub_text), F.col("received_at"))
     return df.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formwarden.functions.arrays import inline_rows
-from formwarden.functions.text import json_text, parse_iso_utc
+from formwarden.functions.text import json_text, parse_iso_utc, parse_whole_json
 
 LEGACY_COLUMNS = (
     "target_table", "response_id", "form_id", "submitted_at", "respondent_email", "ingested_at", "fields_json",
@@ -20,7 +20,7 @@ LEGACY_COLUMNS = (
 
 def stored_items(fields_json):
     """The stored answer list as array<variant>; null when the text is not a JSON list."""
-    return F.try_variant_get(F.try_parse_json(fields_json), "$", "array<variant>")
+    return F.try_variant_get(parse_whole_json(fields_json), "$", "array<variant>")
 
 
 def stored_fields(fields_json):

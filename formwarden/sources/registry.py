@@ -50,14 +50,11 @@ def with_all_field_keys(registry: DataFrame) -> DataFrame:
 
 
 def last_entry_per_question(fields):
-    """Keep, for each question id, only its last entry, where that entry stands."""
-    return F.filter(
-        fields,
-        lambda x, i: ~F.exists(
-            F.slice(fields, i + 2, F.greatest(F.size(fields) - i - 1, F.lit(0))),
-            lambda y: y["question_id"].eqNullSafe(x["question_id"]),
-        ),
-    )
+    """Keep, for each question id, only its last entry, where that entry stands.
+
+    Of repeated map keys the last value stays, which is the place of the last entry."""
+    places = F.transform(fields, lambda f, i: F.struct(F.coalesce(F.concat(F.lit("="), f["question_id"]), F.lit("")), i))
+    return F.transform(F.array_sort(F.map_values(F.map_from_entries(places))), lambda i: F.get(fields, i))
 
 
 def resolve_registry(registry: DataFrame) -> DataFrame:

@@ -147,10 +147,9 @@ def test_reconciliation_matches_brute_force(spark, scratch_dir):
     damaged = stored.where(~first & (F.col("response_id") != ids[2])).unionByName(twice).unionByName(altered)
 
     src = {}
-    for r in adm.where("status_code = 200").select("form_id", "response_id", "answers").collect():
-        if r["response_id"]:
-            src.setdefault((r["form_id"], r["response_id"]), set()).add(
-                tuple((a["question_id"], a["answer"]) for a in r["answers"]))
+    for r in adm.where("status_code = 200").select("form_id", "stored_response_id", "answers").collect():
+        src.setdefault((r["form_id"], r["stored_response_id"]), set()).add(
+            tuple((a["question_id"], a["answer"]) for a in r["answers"]))
     st = {}
     for r in damaged.select("form_id", "response_id", "fields").collect():
         st.setdefault((r["form_id"], r["response_id"]), []).append(
@@ -177,6 +176,7 @@ def test_reconciliation_from_job_keys_equals_direct(spark, scratch_dir):
     run_ingest(spark, read_table(spark, ROOT, "landing"), common.registry(spark, ROOT), *paths)
     direct = audits.ingest_reconciliation(common.admitted(spark, ROOT), read_layer(spark, paths[0]))
     via_job = batch.ingest_reconciliation(spark, ROOT)
+    assert via_job.where("lost > 0 or altered > 0").count() == 0
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_job.collect()))
 
 
