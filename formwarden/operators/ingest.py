@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from formwarden.functions.arrays import explode_indexed
 from formwarden.functions.deid import apply_rule, check_policy, deid_hash
+from formwarden.operators.registry_ops import moment
 from formwarden.sources.landing import parse_submissions
 from formwarden.sources.registry import join_dimension, rule_map
 
@@ -38,8 +39,8 @@ def stored_response_id(seq, response_id, body):
     ).otherwise(response_id)
 
 
-def attach_forms(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Join each submission to its form's entry (null when the form is unknown)."""
+def attach_forms(parsed: DataFrame, resolved: DataFrame, *extra: str) -> DataFrame:
+    """Join each submission to its form's entry and its extra columns (null when the form is unknown)."""
     dim = resolved.select(
         "form_id",
         F.lit(True).alias("known_form"),
@@ -48,6 +49,7 @@ def attach_forms(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
         "target_table",
         "has_phi",
         rule_map(F.col("fields")).alias("rules"),
+        *extra,
     )
     return join_dimension(parsed, dim, "form_id", "left")
 
@@ -58,7 +60,25 @@ def admit(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     The first matching rule sets the code: not JSON (400), failed validation
     (400), unknown form (404), no answers (400), form not active (403), else 200.
     """
-    df = attach_forms(parsed, resolved)
+    return _with_outcome(attach_forms(parsed, resolved))
+
+
+def admit_on_arrival(parsed: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Like admit, with every response under its form's state at the time it arrived.
+
+    timelines: registry entries with the moments they were registered and activated (registry_ops.form_timelines).
+    """
+    df = attach_forms(parsed, timelines, "registered", "activated")
+    arrival = moment(F.col("received_at"), 2, F.col("seq"))
+    there = F.col("known_form") & (F.col("registered").isNull() | (F.col("registered") < arrival))
+    status = F.when(F.col("activated") < arrival, "active").otherwise(F.col("form_status"))
+    return _with_outcome(df.withColumns({
+        "known_form": there, "form_status": F.when(there, status), "form_name": F.when(there, F.col("form_name")),
+    }).drop("registered", "activated"))
+
+
+def _with_outcome(df: DataFrame) -> DataFrame:
+    """Add code, status and message, and the id a response is stored with."""
     err = F.col("error")
     known = F.coalesce(F.col("known_form"), F.lit(False))
     no_answers = F.coalesce(F.size("answers"), F.lit(0)) <= 0

@@ -193,7 +193,7 @@ def reregistration_review(outcomes: DataFrame, resolved: DataFrame) -> DataFrame
 
 
 def new_registry_entries(first: DataFrame, registry: DataFrame) -> DataFrame:
-    """Registry rows (raw registry layout) for newly registered forms."""
+    """Registry rows (raw registry layout) for newly registered forms, placed after those of registry."""
     top = registry.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")).first()["top"]
     empty_fields = F.array().cast(registry.schema["fields"].dataType)
     return first.select(
@@ -280,54 +280,62 @@ def apply_activations(registry: DataFrame, activated: DataFrame) -> DataFrame:
     return out.withColumn("status", F.when(F.col("_act"), F.lit("active")).otherwise(F.col("status"))).drop("_act")
 
 
-def registry_lifecycle_replay(registry_resolved: DataFrame, registrations: DataFrame,
-                              activations: DataFrame) -> DataFrame:
-    """Final registry after replaying registrations and activations in arrival order.
+def moment(received_at, kind: int, seq):
+    """A request's place in the order of arrival; at one time, registrations (0) come before activations (1)
+    and responses (2)."""
+    return F.struct(received_at.alias("received_at"), F.lit(kind).alias("kind"), seq.alias("seq"))
 
-    Order: received_at, then registrations before activations, then seq. A
-    form exists from the start or from its first valid registration; the
-    first activation after that point activates it when its state allows.
+
+def form_timelines(resolved: DataFrame, registrations: DataFrame, activations: DataFrame) -> DataFrame:
+    """Every form's entry, with the moments of its registration and activation by these requests.
+
+    Requests count in order of arrival. A form is there from the start (registered is null) or from its first
+    valid registration. It has its status until the first later activation that its state allows
+    (activated, else null), and is active from then on. No other request changes it.
     """
-    intake = derived_names(registration_intake(registrations))
-    valid = intake.where(F.col("intake_error").isNull())
-    first = _first_registrations(valid, registry_resolved, by_arrival=True)
-    state = form_phi_profile(registry_resolved)
-    start = state.select(
-        "form_id",
-        F.col("status"),
-        F.size("unconfigured").alias("_unconf"),
-        F.lit(None).cast("bigint").alias("registered_seq"),
-        F.lit(None).cast("struct<t:timestamp,k:int,s:bigint>").alias("_from"),
-    ).join(registry_resolved.select("form_id", "field_count"), "form_id")
-    added = first.select(
+    valid = derived_names(registration_intake(registrations)).where(F.col("intake_error").isNull())
+    added = _first_registrations(valid, resolved, by_arrival=True).select(
         "form_id",
+        F.col("reg_form_name").alias("form_name"),
+        F.col("reg_target_table").alias("target_table"),
         F.when(F.col("reg_phi"), "pending_review").otherwise("active").alias("status"),
-        F.lit(0).alias("_unconf"),
-        F.col("reg_seq").alias("registered_seq"),
-        F.struct(F.col("reg_received_at").alias("t"), F.lit(0).alias("k"), F.col("reg_seq").alias("s")).alias("_from"),
+        F.array().cast(resolved.schema["fields"].dataType).alias("fields"),
         F.lit(0).alias("field_count"),
+        F.lit(False).alias("has_phi"),
+        moment(F.col("reg_received_at"), 0, F.col("reg_seq")).alias("registered"),
     )
-    forms = start.unionByName(added)
-    acts = activations.where(F.coalesce(F.col("form_id"), F.lit("")) != "").select(
-        "form_id", F.struct(F.col("received_at").alias("t"), F.lit(1).alias("k"), F.col("seq").alias("s")).alias("_at")
-    )
-    activatable = forms.where(
-        (F.col("status") != "active") & (F.col("status") != "inactive") & (F.col("_unconf") == 0)
-    ).select("form_id", "_from")
-    first_act = (
-        acts.join(activatable, "form_id", "inner")
-        .where(F.col("_from").isNull() | (F.col("_at") > F.col("_from")))
-        .groupBy("form_id")
-        .agg(F.min("_at").alias("_first"))
-    )
-    out = forms.join(first_act, "form_id", "left")
-    return out.select(
-        "form_id",
-        F.when(F.col("_first").isNotNull(), F.lit("active")).otherwise(F.col("status")).alias("status"),
-        "registered_seq",
-        F.col("_first.t").alias("activated_at"),
-        F.col("field_count").cast("int").alias("field_count"),
+    forms = resolved.select(*added.columns[:-1]).unionByName(added, allowMissingColumns=True)
+    activatable = form_phi_profile(forms).where("activatable and status != 'active'").select("form_id")
+    first = (
+        activations.where("form_id != ''").select("form_id", moment(F.col("received_at"), 1, F.col("seq")).alias("_at"))
+        .join(activatable, "form_id")
+        .join(added.select("form_id", "registered"), "form_id", "left")
+        .where(F.col("registered").isNull() | (F.col("_at") > F.col("registered")))
+        .groupBy("form_id").agg(F.min("_at").alias("activated"))
     )
+    return forms.join(first, "form_id", "left")
+
+
+def status_after(timelines: DataFrame) -> DataFrame:
+    """The timelines' entries as they stand after all requests."""
+    return timelines.withColumn("status", F.when(F.col("activated").isNotNull(), "active").otherwise(F.col("status")))
+
+
+def registry_after(registry: DataFrame, timelines: DataFrame) -> DataFrame:
+    """The registry after all requests: new forms follow the existing entries in order of registration."""
+    activated = timelines.where("activated is not null and registered is null").select("form_id")
+    top = registry.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")).first()["top"]
+    added = status_after(timelines).where("registered is not null").select(
+        (F.lit(top) + F.col("registered.seq")).alias("seq"), "form_id", "form_name", "target_table", "status",
+        F.array().cast(registry.schema["fields"].dataType).alias("fields"))
+    return apply_activations(registry, activated).unionByName(added)
+
+
+def registry_lifecycle_replay(resolved: DataFrame, registrations: DataFrame, activations: DataFrame) -> DataFrame:
+    """Final registry after replaying registrations and activations in arrival order."""
+    return status_after(form_timelines(resolved, registrations, activations)).select(
+        "form_id", "status", F.col("registered.seq").alias("registered_seq"),
+        F.col("activated.received_at").alias("activated_at"), F.col("field_count").cast("int").alias("field_count"))
 
 
 # --------------------------------------------------------- listing and removal

@@ -9,6 +9,8 @@ before. Without one they write below a fresh folder under spark.checkpoint.dir.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,15 @@ from formwarden.operators import (
 )
 from formwarden.plans import audit_jobs, common
 from formwarden.plans.ingest_job import read_layer, run_ingest
-from formwarden.plans.registry_store import next_version_path, open_registry, write_registry
+from formwarden.plans.registry_store import next_version_path, open_registry, read_registry, write_registry
 from formwarden.session import new_run_dir
-from formwarden.sources import layer_store, listings, registry_documents
+from formwarden.sources import layer_store, listings, registry_documents, stored_layer
 from formwarden.sources.registry import resolve_registry
 from formwarden.sources.tables import read_table
 
 DEFAULT_RETENTION_MONTHS = 84
+#: What a retention period counts back from, unless another time is given.
+RETENTION_TIME = dt.datetime(2026, 12, 1)
 
 
 # -------------------------------------------------------------- registry, drift
@@ -208,6 +212,26 @@ def registry_lifecycle_replay(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def service_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rebuild the service from its history: every response under the registry as it stood when it arrived.
+
+    Writes both layers, the dead letters and outcomes, and the final registry as a new version. On a store that
+    exists, the history is replayed from its first registry version, and only responses that are new are stored."""
+    out = store or new_run_dir(spark, "service_replay")
+    latest = open_registry(spark, f"{out}/registry", read_table(spark, root, "registry"))[1]
+    start = read_registry(spark, f"{out}/registry", 0)
+    path = next_version_path(spark, f"{out}/timelines")
+    registry_ops.form_timelines(
+        resolve_registry(start), read_table(spark, root, "registration_requests"),
+        read_table(spark, root, "activation_requests"),
+    ).write.mode("errorifexists").parquet(path)
+    timelines = spark.read.parquet(path)
+    run_ingest(spark, read_table(spark, root, "landing", spread=True), timelines, f"{out}/raw", f"{out}/curated",
+               f"{out}/deadletter", f"{out}/outcomes", admit=ingest.admit_on_arrival)
+    write_registry(registry_ops.registry_after(start, timelines), f"{out}/registry", latest)
+    return spark.read.parquet(f"{out}/outcomes").select("seq", "status_code", "form_id", "form_status")
+
+
 # ---------------------------------------------------------------------- ingest
 
 def submission_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -429,36 +453,49 @@ def layer_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def retention_sweep(spark: SparkSession, root: str, months: int | None = None, now=None,
+def retention_sweep(spark: SparkSession, root: str, months: int | None = None, now=RETENTION_TIME,
                     store: str | None = None) -> DataFrame:
-    """Split the raw layer into kept and expired rows.
+    """Split the raw layer into kept and expired rows, and remove the expired ones from the stored layer.
 
     months: the retention period; when not given, the session setting
-    `formwarden.retention.months`, else the documented seven years. Kept rows
-    are written as the next version of the layer; expired rows go to a table
-    apart from it, for disposal.
+    `formwarden.retention.months`, else the documented seven years.
+    store: the stored layer to sweep; the raw layer is copied there if it is new. Tables without expired rows
+    are not rewritten.
     """
-    layer = read_table(spark, root, "raw_layer", spread=True)
     if months is None:
         months = int(spark.conf.get("formwarden.retention.months", str(DEFAULT_RETENTION_MONTHS)))
-    now = now or common.as_of(layer.select(F.try_to_timestamp("ingested_at").alias("t")), "t")
-    swept = layer_store.retention_sweep(layer, now, months)
-    out = store or new_run_dir(spark, "retention")
-    parts = []
-    for name, expired in (("layer", False), ("expired", True)):
-        path = next_version_path(spark, f"{out}/{name}")
-        swept.where(F.col("expired") == expired).write.mode("errorifexists").parquet(path)
-        parts.append(spark.read.schema(swept.schema).parquet(path))
-    return parts[0].unionByName(parts[1])
+    layer = store or f"{new_run_dir(spark, 'retention')}/raw"
+    if _missing(spark, layer):
+        _append(read_table(spark, root, "raw_layer", spread=True), layer, "legacy")
+    swept = layer_store.retention_sweep(stored_layer.read_layer(spark, layer), now, months)
+    stored_layer.merge_files(spark, layer, drop=layer_store.expired(now, months))
+    return swept
+
+
+def _missing(spark: SparkSession, path: str) -> bool:
+    """Whether nothing was written at path yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _append(rows: DataFrame, layer: str, batch: str) -> None:
+    """Add a batch of rows to a stored layer; files of other batches are left alone."""
+    tagged = rows.withColumn("batch_id", F.lit(batch)).hint("rebalance", "target_table")
+    tagged.write.mode("append").partitionBy("target_table", "batch_id").parquet(layer)
 
 
 def layer_schema_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy and current layer rows read as one table in the current layout."""
-    legacy = layer_store.legacy_to_current(read_table(spark, root, "raw_layer", spread=True))
-    current = ingest.raw_layer_rows(common.admitted(spark, root)).withColumn(
-        "ingested_at", F.lit(None).cast("timestamp")
-    )
-    return legacy.unionByName(current.select(*legacy.columns))
+    """A layer whose appends added columns over time, read as one table in the current layout.
+
+    Rows of the earlier writer have neither request numbers nor question ids. The rows of landing bring both
+    columns along; the files written before stay as they are, and read as null there."""
+    layer = f"{new_run_dir(spark, 'grown_layer')}/raw"
+    earlier = layer_store.legacy_to_current(read_table(spark, root, "raw_layer", spread=True))
+    _append(earlier, layer, "earlier")
+    _append(ingest.raw_layer_rows(common.admitted(spark, root)), layer, "current")
+    fields = F.transform("fields", lambda f: F.struct(*[f[k].alias(k) for k in ("pos", "question_id", "field_name", "value")]))
+    return stored_layer.read_layer(spark, layer).select(
+        "seq", "target_table", "response_id", "form_id", "submitted_at", "respondent_email", "ingested_at", fields.alias("fields"))
 
 
 def curated_rebuild(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

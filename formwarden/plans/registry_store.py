@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from formwarden.session import configure
 
 
+def _versions(spark: SparkSession, root: str, complete: bool) -> list[int]:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*" + "/_SUCCESS" * complete)
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [f.getPath().getParent() if complete else f.getPath() for f in files]
+    return [int(folder.getName().split("=")[1]) for folder in folders]
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """The greatest version that was written completely, also if it has no rows; None before the first."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
-    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in files), default=None)
+    return max(_versions(spark, root, complete=True), default=None)
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:
-    """Where the next complete version of a table below root belongs."""
-    latest = latest_version(spark, root)
-    return f"{root}/version={0 if latest is None else latest + 1}"
+    """Where the next version of a table below root belongs, after all others, interrupted ones included."""
+    return f"{root}/version={1 + max(_versions(spark, root, complete=False), default=-1)}"
 
 
 def open_registry(spark: SparkSession, root: str, initial: DataFrame) -> tuple[DataFrame, int]:

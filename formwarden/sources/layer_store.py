@@ -56,29 +56,31 @@ def layer_snapshot(layer: DataFrame, as_of) -> DataFrame:
     return layer.where(t <= F.lit(as_of).cast("timestamp")).select(*LEGACY_COLUMNS)
 
 
-def retention_sweep(layer: DataFrame, now, months: int) -> DataFrame:
-    """Every row with `expired`: ingested before now minus the given calendar months.
+def expired(now, months: int):
+    """True for rows ingested before now minus the given calendar months.
     Rows whose ingest time cannot be read are kept."""
     if months is None:
         raise ValueError("months is required: the retention period has no default")
     cutoff = F.lit(now).cast("timestamp") - F.make_ym_interval(F.lit(0), F.lit(int(months)))
-    t = parse_iso_utc(F.col("ingested_at"))
-    return layer.select(*LEGACY_COLUMNS, F.coalesce(t < cutoff, F.lit(False)).alias("expired"))
+    return F.coalesce(parse_iso_utc(F.col("ingested_at")) < cutoff, F.lit(False))
+
+
+def retention_sweep(layer: DataFrame, now, months: int) -> DataFrame:
+    """Every row with `expired`."""
+    return layer.select(*LEGACY_COLUMNS, expired(now, months).alias("expired"))
 
 
 def legacy_to_current(layer: DataFrame) -> DataFrame:
-    """Legacy rows in the current layout: typed times, native fields, no seq or question ids."""
+    """Legacy rows in the current layout: typed times, native fields, without seq and question ids."""
     fields = F.transform(
         stored_fields(F.col("fields_json")),
         lambda f: F.struct(
             f["pos"].alias("pos"),
-            F.lit(None).cast("string").alias("question_id"),
             f["field_name"].alias("field_name"),
             f["value"].alias("value"),
         ),
     )
     return layer.select(
-        F.lit(None).cast("bigint").alias("seq"),
         "target_table",
         "response_id",
         "form_id",

@@ -1,10 +1,5 @@
--- Every stored row with expired = ingested more than 84 months (seven years) before the report time.
-WITH t AS (
-  SELECT date_trunc('day', max(try_cast(ingested_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC')) + INTERVAL 1 DAY
-         - INTERVAL 84 MONTH AS cutoff
-  FROM raw_layer
-)
+-- Every stored row with expired = ingested more than 84 months (seven years) before 1 December 2026.
 SELECT target_table, response_id, form_id, submitted_at, respondent_email, ingested_at, fields_json,
        coalesce(CASE WHEN regexp_matches(ingested_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                     THEN try_cast(ingested_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END < t.cutoff, false) AS expired
-FROM raw_layer, t
+                     THEN try_cast(ingested_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END < TIMESTAMP '2026-12-01' - INTERVAL 84 MONTH, false) AS expired
+FROM raw_layer

@@ -44,7 +44,9 @@ def registration_stream(spark: SparkSession, requests: DataFrame, initial_regist
         current = read_registry(spark, store, latest)
         unseen = first.join(current.select("form_id"), "form_id", "left_anti")
         if not unseen.isEmpty():
-            write_registry(current.unionByName(registry_ops.new_registry_entries(unseen, current)), store, latest)
+            # Places count from the registry that the stream began with, as if all requests came in one batch.
+            added = registry_ops.new_registry_entries(unseen, read_registry(spark, store, 0))
+            write_registry(current.unionByName(added), store, latest)
         write_batch(outcomes.drop("received_at", "body"), f"{out}/outcomes", batch_id)
 
     return run(requests, handle, f"{out}/_progress", available_now, processing_time)

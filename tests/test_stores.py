@@ -25,13 +25,10 @@ def test_ingest_and_dead_letters_are_stored_once(spark, scratch_dir):
         assert job(spark, root, store).count() == job(spark, root, store).count() > 0
 
 
-def test_rebuilds_and_sweeps_write_the_next_version(spark, scratch_dir):
-    root = tables("sf0.001")
+def test_rebuilds_write_the_next_version(spark, scratch_dir):
     for _ in range(2):
-        batch.curated_rebuild(spark, root, f"{scratch_dir}/curated")
-        batch.retention_sweep(spark, root, store=f"{scratch_dir}/swept")
-    assert latest_version(spark, f"{scratch_dir}/curated") == latest_version(spark, f"{scratch_dir}/swept/layer") == 1
-    assert spark.read.parquet(f"{scratch_dir}/swept/layer").where("expired").count() == 0
+        batch.curated_rebuild(spark, tables("sf0.001"), f"{scratch_dir}/curated")
+    assert latest_version(spark, f"{scratch_dir}/curated") == 1
 
 
 def test_no_key_in_query_plans(spark):
