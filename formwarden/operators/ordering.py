@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwarden.session import shared_dir
@@ -40,39 +40,36 @@ def exact_percentile(df: DataFrame, key: str, value: str, q: float, name: str =
     """Exact percentile per key by linear interpolation between the closest
     ranks (position q * (n - 1) over the sorted values), as (key, name).
 
-    No group is gathered in one task: the rows are range-partitioned and
-    sorted by (key, value), so a large group spans many partitions; each
-    row's rank inside its group is the count of the group's rows in earlier
-    partitions plus its index in its own partition. The per-partition counts
-    (at most partitions + keys rows) are turned into offsets with a window
-    over each key, and only the two rows around the position are kept.
+    No group is gathered in one task: equal values are counted first, the
+    distinct ones are range-partitioned and sorted by (key, value), so a large
+    group spans many partitions. The ranks that a value covers follow from
+    running sums of the counts: those of the key's earlier partitions (at most
+    partitions + keys rows) and those within the value's own partition. Only
+    the values around the position are kept.
     """
-    from pyspark.sql import Window
-
     shared_dir(df.sparkSession)
     rows = df.select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    tagged = (
-        rows.orderBy("_k", "_v").checkpoint(eager=True)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    stats = tagged.groupBy("_pid", "_k").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    counted = rows.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = counted.orderBy("_k", "_v").checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
     by_key = Window.partitionBy("_k")
     earlier = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        "_pid", "_k", "_m0",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_n").over(by_key).alias("_total"),
-    )
-    ranked = tagged.join(offsets, ["_pid", "_k"]).select(
-        "_k", "_v", "_total", (F.col("_off") + F.col("_mid") - F.col("_m0")).alias("_rank")
+    offsets = tagged.groupBy("_pid", "_k").agg(F.sum("_n").alias("_in_part")).select(
+        "_pid", "_k",
+        F.coalesce(F.sum("_in_part").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_in_part").over(by_key).alias("_total"),
     )
+    end = F.col("_off") + F.sum("_n").over(Window.partitionBy("_pid", "_k").orderBy("_v"))
+    ranked = tagged.join(offsets, ["_pid", "_k"]).select("_k", "_v", "_total", "_n", end.alias("_end"))
     h = F.lit(q) * (F.col("_total") - 1)
-    lo, hi = F.floor(h), F.ceil(h)
-    picked = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi)).groupBy("_k").agg(
-        F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_rank") == hi, F.col("_v"))).alias("_hi"),
-        F.first(h - lo).alias("_frac"),
+
+    def holds(rank):
+        return (F.col("_end") - F.col("_n") <= rank) & (rank < F.col("_end"))
+
+    lo, hi = holds(F.floor(h)), holds(F.ceil(h))
+    picked = ranked.where(lo | hi).groupBy("_k").agg(
+        F.max(F.when(lo, F.col("_v"))).alias("_lo"),
+        F.max(F.when(hi, F.col("_v"))).alias("_hi"),
+        F.first(h - F.floor(h)).alias("_frac"),
     )
     return picked.select(
         F.col("_k").alias(key),

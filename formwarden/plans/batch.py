@@ -386,8 +386,9 @@ def phi_content_scan(spark: SparkSession, root: str) -> DataFrame:
     return reviews.phi_content_scan(common.admitted(spark, root))
 
 
-def _ingested(spark: SparkSession, root: str):
-    out = new_run_dir(spark, "ingest")
+def _ingested(spark: SparkSession, root: str, store: str | None = None):
+    """Where an ingest job keeps its tables, after it has taken what landed since its last run."""
+    out = store or new_run_dir(spark, "ingest")
     paths = {k: f"{out}/{k}" for k in ("raw", "curated", "deadletter", "outcomes", "source_keys", "leaks")}
     run_ingest(spark, read_table(spark, root, "landing", spread=True), common.registry(spark, root),
                paths["raw"], paths["curated"], paths["deadletter"], paths["outcomes"],
@@ -400,15 +401,27 @@ def _reconciled(spark: SparkSession, paths) -> DataFrame:
     return audits.reconcile(keys, read_layer(spark, paths["raw"]))
 
 
-def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
+def dead_letter_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Ingest landing, apply the activation requests to the registry, then replay
-    every failed response from the dead-letter table against the new registry."""
-    paths = _ingested(spark, root)
+    every failed response from the dead-letter table against the new registry.
+
+    Responses that pass now are stored in both layers. Their outcomes are recorded in the store, so that
+    another replay on it does not store them again."""
+    paths = _ingested(spark, root, store)
     reg_raw = read_table(spark, root, "registry")
     _, activated = registry_ops.activate_forms(read_table(spark, root, "activation_requests"),
                                                common.registry(spark, root))
     after = resolve_registry(registry_ops.apply_activations(reg_raw, activated))
-    return ingest.replay_dead_letters(spark.read.parquet(paths["deadletter"]), after)
+    letters = spark.read.parquet(paths["deadletter"])
+    replayed = ingest.replay_dead_letters(letters, after)
+    path = next_version_path(spark, f"{paths['deadletter']}_replays")
+    replayed.write.parquet(path)
+    replayed = spark.read.schema(replayed.schema).parquet(path)
+    cleared = replayed.where("status_code = 200").select("seq")
+    run_ingest(spark, letters.where("source = 'response'").join(cleared, "seq", "left_semi").select("seq", "received_at", "body"),
+               after, paths["raw"], paths["curated"], paths["deadletter"], f"{paths['outcomes']}_replayed",
+               source_keys_root=paths["source_keys"], leaks_root=paths["leaks"], label="replay-")
+    return replayed
 
 
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -506,7 +519,7 @@ def curated_rebuild(spark: SparkSession, root: str, store: str | None = None) ->
     rebuilt = audits.curated_rebuild(read_table(spark, root, "raw_layer", spread=True), common.registry(spark, root))
     out = next_version_path(spark, store or new_run_dir(spark, "curated_rebuild"))
     rebuilt.hint("rebalance", "target_table").write.mode("errorifexists").partitionBy("target_table").parquet(out)
-    return spark.read.parquet(out).select(
+    return stored_layer.read_partitions(spark, out).select(
         "target_table", "response_id", "form_id", "submitted_at", "respondent_email", "ingested_at", "fields"
     )
 

@@ -10,13 +10,11 @@ from pyspark.sql import SparkSession
 # Settings every job needs for correct results:
 # - UTC session zone: stored times are UTC and text times are written in UTC.
 # - duplicate JSON keys resolve last-wins, as the posting clients expect.
-# - partition values stay text: a table may be named 2024.
 # - map keys built from JSON objects resolve last-wins too.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 

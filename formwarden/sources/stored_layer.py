@@ -18,6 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from formwarden.plans.registry_store import latest_version, next_version_path
 from formwarden.session import configure
@@ -26,6 +27,18 @@ CONTENTS = "target_table string, piece string, batch_id string"
 FILE_BYTES = 128 << 20
 
 
+def read_partitions(spark: SparkSession, *paths: str, base: str | None = None) -> DataFrame:
+    """Parquet folders with all their columns, and partition values as text: a table may be named 2024."""
+    reader = spark.read.option("mergeSchema", "true")
+    if base:
+        reader = reader.option("basePath", base)
+    schema = StructType([
+        StructField(f.name, StringType()) if f.name in ("target_table", "batch_id", "piece") else f
+        for f in reader.parquet(*paths).schema
+    ])
+    return reader.schema(schema).parquet(*paths)
+
+
 def _contents(spark: SparkSession, root: str) -> tuple[dict[str, list[str]], list[str]]:
     """The tables of each piece, and the merged batches, by the latest contents."""
     version = latest_version(spark, f"{root}_contents")
@@ -40,13 +53,13 @@ def _contents(spark: SparkSession, root: str) -> tuple[dict[str, list[str]], lis
 
 
 def _appended(spark: SparkSession, root: str, merged: list[str]) -> DataFrame:
-    rows = spark.read.option("mergeSchema", "true").parquet(root)
+    rows = read_partitions(spark, root)
     return rows.where(~F.col("batch_id").isin(merged)) if merged else rows
 
 
 def _merged(spark: SparkSession, root: str, pieces: dict[str, list[str]]) -> DataFrame:
     folders = [f"{root}_merged/piece={piece}" for piece in pieces]
-    rows = spark.read.option("mergeSchema", "true").option("basePath", f"{root}_merged").parquet(*folders)
+    rows = read_partitions(spark, *folders, base=f"{root}_merged")
     current = F.lit(False)
     for piece, tables in pieces.items():
         current |= (F.col("piece") == piece) & F.coalesce("target_table", F.lit("")).isin([table or "" for table in tables])
@@ -79,9 +92,9 @@ def layer_files(spark: SparkSession, root: str) -> DataFrame:
 
 def committed_batches(spark: SparkSession, root: str, outcomes_root: str | None) -> list[str]:
     """Batches of the layer that are complete: those with outcomes, or all where no outcomes are kept."""
-    batches = spark.read.parquet(root).select("batch_id").distinct()
+    batches = read_partitions(spark, root).select("batch_id").distinct()
     if outcomes_root:
-        batches = batches.join(spark.read.parquet(outcomes_root).select("batch_id").distinct(), "batch_id", "left_semi")
+        batches = batches.join(read_partitions(spark, outcomes_root).select("batch_id").distinct(), "batch_id", "left_semi")
     return [row[0] for row in batches.collect()]
 
 
@@ -131,7 +144,7 @@ def merge_files(spark: SparkSession, root: str, outcomes_root: str | None = None
     dealt.drop("_share").sortWithinPartitions("target_table", "form_id").write.partitionBy("target_table").parquet(
         f"{root}_merged/piece={piece}")
     try:
-        written = [row[0] for row in spark.read.parquet(f"{root}_merged/piece={piece}").select("target_table").distinct().collect()]
+        written = [row[0] for row in read_partitions(spark, f"{root}_merged/piece={piece}").select("target_table").distinct().collect()]
     except AnalysisException:  # no row was left
         written = []
     pieces[piece] = written
@@ -144,5 +157,5 @@ def merge_files(spark: SparkSession, root: str, outcomes_root: str | None = None
 def superseded(spark: SparkSession, root: str) -> DataFrame:
     """(folder) of batches whose rows are all in merged pieces: free for the storage's clean-up."""
     _, batches = _contents(spark, root)
-    rows = spark.read.parquet(root).where(F.col("batch_id").isin(batches))
+    rows = read_partitions(spark, root).where(F.col("batch_id").isin(batches))
     return rows.select(F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/", 1).alias("folder")).distinct()

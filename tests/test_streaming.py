@@ -162,7 +162,7 @@ def test_alerts_are_appended_as_windows_close_once(spark, scratch_dir):
     assert [r[0] for r in emitted.select("batch_id").distinct().orderBy("batch_id").collect()][0] == 0
     final = alerts.failure_rate_alert(spark.read.parquet(out))
     # Every emitted alert is a final alert with the same counts; only windows still open at the end are missing.
-    assert emitted.drop("batch_id").exceptAll(final).count() == 0
+    assert emitted.drop("batch_id", "day").exceptAll(final).count() == 0
     assert final.count() - emitted.count() <= 2
 
 
