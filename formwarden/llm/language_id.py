@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwarden.llm.stored import stored
@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 #: Longest character n-gram, its word's edges marked by blanks.
 LONGEST = 4
+#: Words and n-grams learnt for a language, however many languages there are.
+LEAST_TERMS = 1_000
 #: Words whose scores a task keeps at a time.
 KEPT_WORDS = 400_000
 
@@ -56,37 +58,43 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, sample: int = 3_000, vocabulary: int = 60_000, grams: int = 60_000
+    labelled: DataFrame, sample: int = 750, vocabulary: int = 60_000, grams: int = 60_000
 ) -> LanguageModel:
     """Count words and n-grams over rows of (doc_id, text, lang).
 
-    sample: about so many documents are read for the counts, chosen by a hash
-    of the id; vocabulary and grams bound what reaches the driver.
+    sample: about so many documents of each language are read for the counts, chosen by a hash
+    of the id, and all of a language that has fewer. vocabulary and grams bound what reaches the driver;
+    each language has an equal part of them, LEAST_TERMS at least.
     """
     known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = known.groupBy("lang").agg((F.lit(sample) / F.count(F.lit(1))).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    chosen = known.join(shares, "lang").where(drawn)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("term")
     counts = stored(chosen.select("lang", word).groupBy("lang", "term").count(), "word_counts")
     padded = F.concat(F.lit(" "), "term", F.lit(" "))
-    cut = [
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))), lambda i, n=n: F.substring(padded, i, n))
-        for n in range(1, LONGEST + 1)
-    ]
-    pieces = counts.select("lang", F.explode(F.flatten(F.array(*cut))).alias("term"), "count")
+
+    def cut(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.substring(padded, at, F.lit(size)))
+
+    pieces = F.flatten(F.array(*map(cut, range(1, LONGEST + 1))))
+    pieces = counts.select("lang", F.explode(pieces).alias("term"), "count")
     of_grams = pieces.groupBy("lang", "term").agg(F.sum("count").alias("count"))
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
-    words_table = _frequent(counts, vocabulary).toPandas()
-    grams_table = _frequent(of_grams, grams).toPandas()
+    parts = max(1, len(languages))
+    words_table = _frequent(counts, max(LEAST_TERMS, vocabulary // parts)).toPandas()
+    grams_table = _frequent(of_grams, max(LEAST_TERMS, grams // parts)).toPandas()
     words, unseen = _log_frequencies(words_table, languages)
     return LanguageModel(languages, words, _log_frequencies(grams_table, languages)[0], unseen, _usual_leads(words, languages))
 
 
 def _frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """Counts by language, as a map, of the terms with most occurrences."""
+    """Counts by language, as a map, of the terms with most occurrences in any language."""
+    ranked = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
+    leading = counts.withColumn("rank", ranked).where(F.col("rank") <= limit).select("term").distinct()
     by_language = F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts")
-    terms = counts.groupBy("term").agg(F.sum("count").alias("total"), by_language)
-    return terms.orderBy(F.desc("total"), "term").limit(limit).select("term", "counts")
+    return counts.join(leading, "term", "left_semi").groupBy("term").agg(by_language).orderBy("term")
 
 
 def _log_frequencies(table: pd.DataFrame, languages: list[str]) -> tuple[dict[str, tuple], tuple]:

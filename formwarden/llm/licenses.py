@@ -12,9 +12,11 @@ the first; repeated rows get equal results.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -82,29 +84,31 @@ class NoticeSearch:
 
     def _apart(self, found: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """All unchanged places, and of the changed ones those that overlap no better one."""
-        exact = [x for x in found if not x[2]]
-        kept = list(exact)
-        for place in sorted(found - set(exact), key=lambda x: (x[2], x)):
-            if all(place[1] <= a or place[0] >= b for a, b, _ in kept):
-                kept.append(place)
-        return sorted(kept)
+        kept = sorted(x for x in found if not x[2])
+        for place in sorted((x for x in found if x[2]), key=lambda x: (x[2], x)):
+            # Of the places that begin before this one ends, the last also ends last.
+            at = bisect_left(kept, (place[1],))
+            if at == 0 or kept[at - 1][1] <= place[0]:
+                kept.insert(at, place)
+        return kept
 
 
 def find_notices(text: str | None, searches: list[NoticeSearch]) -> tuple[int, list[dict]]:
     """The number of words, and every match with the places of its first and last word."""
     words = (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
     joined = b" %b " % b" ".join(words)
+    blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
     matches = []
     for search in searches:
         for start, end, edits in search.find(joined):
-            first = joined.count(b" ", 0, start) - 1
+            first, last = (np.searchsorted(blanks, (start, end)) - 1).tolist()
             matches.append(
                 {
                     "notice": search.notice.words,
                     "label": search.notice.label,
                     "edits": edits,
                     "first_word": first,
-                    "last_word": first + joined.count(b" ", start, end),
+                    "last_word": last,
                     "found": joined[start:end].decode("utf-8", "replace"),
                 }
             )

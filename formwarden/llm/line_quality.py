@@ -11,7 +11,8 @@ marked good, the worst line of each excepted, and the field is fitted again.
 Defined results for odd input: null, empty and blank texts have no line and
 score 0; repeated rows get equal scores; very long texts are read whole, and a
 batch takes memory for its lines only. Without marked documents of both kinds
-there is nothing to learn, and fitting fails with an error that says so.
+there is nothing to learn: all texts with lines then score the share of marks
+that are 1, and 0.5 if there is no mark.
 """
 
 from __future__ import annotations
@@ -124,7 +125,8 @@ def fit_line_field(texts: list[tuple[np.ndarray, np.ndarray]], marks: np.ndarray
     """Fit to documents, given by their line measures, that are marked 1 (good) or 0."""
     pairs = [(t, m) for t, m in zip(texts, marks, strict=True) if len(t[1])]
     if len({m for _, m in pairs}) < 2:
-        raise ValueError("training needs marked documents of both qualities")
+        level = float(_logit(np.mean([m for _, m in pairs] or [0.5])))
+        return LineField(np.zeros(MEASURES), np.ones(MEASURES), np.zeros(FEATURES), np.zeros((2, 2)), (0.0, level))
     texts, marks = [t for t, _ in pairs], np.array([m for _, m in pairs], float)
     measures = np.vstack([m for m, _ in texts])
     field = LineField(measures.mean(axis=0), measures.std(axis=0) + 1e-6, np.zeros(FEATURES), np.zeros((2, 2)))
@@ -157,8 +159,11 @@ def fit_line_field(texts: list[tuple[np.ndarray, np.ndarray]], marks: np.ndarray
     return field
 
 
-def train_line_field(docs: DataFrame, marks: DataFrame, sample: int = 2000) -> LineField:
-    """Fit to about `sample` documents, chosen by a hash of the id, of those in marks (doc_id, quality)."""
+def train_line_field(docs: DataFrame, marks: DataFrame, sample: int = 2000, lines: int = 2000) -> LineField:
+    """Fit to about `sample` documents, chosen by a hash of the id, of those in marks (doc_id, quality).
+
+    Of a document with more than `lines` lines, evenly spread ones are learnt from.
+    """
     known = marks.select("doc_id", "quality").where("quality is not null")
     share = min(1.0, sample / max(1, known.count()))
     # The sample size bounds what is broadcast and what reaches the driver.
@@ -167,6 +172,7 @@ def train_line_field(docs: DataFrame, marks: DataFrame, sample: int = 2000) -> L
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [line_measures(text) for text in batch["text"]]
+            found = [(m[:: 1 + len(m) // lines], n[:: 1 + len(n) // lines]) for m, n in found]
             yield pd.DataFrame(
                 {"quality": batch["quality"], "measures": [m.tobytes() for m, _ in found], "lengths": [n.tobytes() for _, n in found]}
             )

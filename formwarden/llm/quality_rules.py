@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Characters that end a sentence in one script or another.
+SENTENCE_ENDS = ".?。।"
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -41,7 +43,8 @@ THRESHOLDS = (
     Threshold("mean_word_length", 2.0, 14.0),
     Threshold("symbol_ratio", high=0.15),
     Threshold("exclaimed_ratio", high=0.25),
-    Threshold("stop_words", low=2),
+    # Function words and ends of sentences: texts in languages without listed words pass by their sentences.
+    Threshold("running_ratio", low=0.02),
     Threshold("dup_line_ratio", high=0.5),
 )
 
@@ -58,6 +61,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
         lines.alias("lines"),
         _count_of(text, SYMBOLS).alias("n_symbols"),
         _count_of(text, "!").alias("n_exclaimed"),
+        _count_of(text, SENTENCE_ENDS).alias("n_ends"),
     )
     counted = tokenized.select(
         "*",
@@ -75,6 +79,7 @@ def with_measures(texts: DataFrame) -> DataFrame:
     )
     windows = counted.select(
         "doc_id",
+        "words",
         "n_words",
         "n_symbols",
         "n_exclaimed",
@@ -82,21 +87,23 @@ def with_measures(texts: DataFrame) -> DataFrame:
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").alias("n_lines"),
-        F.size(F.array_intersect("words", F.lit([*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)]))).alias(
-            "stop_words"
-        ),
+        (F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))) + F.col("n_ends")).alias("n_running"),
         F.sort_array(window).alias("windows"),
     )
 
+    position = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
+
     def same(x: Column, y: Column) -> Column:
-        """Whether two windows differ only in their positions."""
-        return F.coalesce(F.call_function("shiftrightunsigned", x.bitwiseXOR(y), F.col("bits")) == 0, F.lit(False))
+        """Whether two windows differ only in their positions; long texts leave few bits to the hash, so words decide."""
+        equal = F.call_function("shiftrightunsigned", x.bitwiseXOR(y), F.col("bits")) == 0
+        for i in range(3):
+            equal &= F.get("words", x.bitwiseAND(position) + i) == F.get("words", y.bitwiseAND(position) + i)
+        return F.coalesce(equal, F.lit(False))
 
     repeated = F.filter(
         "windows",
         lambda x, i: same(x, F.get("windows", i - 1)) | same(x, F.get("windows", i + 1)),
     )
-    position = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
     # Overlapping windows share words: each adds only what the one before it does not cover.
     covered = F.aggregate(
         F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(position))),
@@ -106,12 +113,13 @@ def with_measures(texts: DataFrame) -> DataFrame:
         ),
         lambda seen: seen["total"],
     )
-    measured = windows.withColumn("n_repeat_words", covered).drop("windows", "bits")
+    measured = windows.withColumn("n_repeat_words", covered).drop("windows", "bits", "words")
     return measured.withColumns(
         {
             "mean_word_length": _ratio("word_chars", "n_words"),
             "symbol_ratio": _ratio("n_symbols", "n_words"),
             "exclaimed_ratio": _ratio("n_exclaimed", "n_words"),
+            "running_ratio": _ratio("n_running", "n_words"),
             "dup_line_ratio": _ratio("n_dup_lines", "n_lines"),
         }
     )

@@ -316,15 +316,19 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.write.bucketBy(buckets, key).option("path", new_run_dir(spark, "chunks")).saveAsTable(name)
-    return spark.table(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalog's entry only; the files stay where they are
+    return table
 
 
 def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     """(doc_id, text_hash, n_bytes, n_removed, n_spans, kept, letters) of every document.
 
     text_hash is Spark's xxhash64 of the text, which tells documents with one id apart.
-    kept holds the bytes that remain; letters holds those of whole letters, where that is less, and else null.
+    span: an even number. kept holds the bytes that remain; letters holds those of whole letters, where that is less, and else null.
     """
+    if span % 2:
+        raise ValueError("the span must be an even number of bytes")
     known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     chunks = known.mapInPandas(_chunks, "chunk long, ids binary, sizes binary, text binary")
     chunks = _bucketed(chunks, "chunk")
