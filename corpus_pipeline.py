@@ -55,13 +55,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; a document may end up empty."""
     left = suffix_dedup.remove_repeats(docs, span=50)
-    left = left.select(F.col("doc_id").alias("id"), "text_hash", suffix_dedup.remaining_text().alias("text"))
-    others = docs.withColumn("hash", text_hash()).drop("text")
-    if "n_chars" in others.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast("long"))
-        others = others.drop("n_chars")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
-    return others.join(left, same).select(docs.columns)
+    # Equal rows have equal results. Each row travels as one column, so that no name of its own can clash.
+    left = left.select(F.struct("doc_id", "text_hash").alias("key"), suffix_dedup.remaining_text().alias("left"))
+    rows = docs.select(F.struct("doc_id", text_hash().alias("text_hash")).alias("key"), F.struct(*docs.columns).alias("row"))
+    changed = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
+    columns = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    return rows.join(left.dropDuplicates(["key"]), "key").select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
