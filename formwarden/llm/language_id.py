@@ -69,7 +69,7 @@ def train_language_model(
     known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     shares = known.groupBy("lang").agg((F.lit(sample) / F.count(F.lit(1))).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    chosen = known.join(shares, "lang").where(drawn)
+    chosen = known.join(F.broadcast(shares), "lang").where(drawn)  # one row for each language
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("term")
     counts = stored(chosen.select("lang", word).groupBy("lang", "term").count(), "word_counts")
     padded = F.concat(F.lit(" "), "term", F.lit(" "))
@@ -91,10 +91,10 @@ def train_language_model(
 
 def _frequent(counts: DataFrame, limit: int) -> DataFrame:
     """Counts by language, as a map, of the terms with most occurrences in any language."""
-    ranked = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
-    leading = counts.withColumn("rank", ranked).where(F.col("rank") <= limit).select("term").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
     by_language = F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts")
-    return counts.join(leading, "term", "left_semi").groupBy("term").agg(by_language).orderBy("term")
+    terms = counts.withColumn("rank", rank).groupBy("term").agg(F.min("rank").alias("best"), by_language)
+    return terms.where(F.col("best") <= limit).select("term", "counts").orderBy("term")
 
 
 def _log_frequencies(table: pd.DataFrame, languages: list[str]) -> tuple[dict[str, tuple], tuple]:
