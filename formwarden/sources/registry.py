@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.session import configure
+
 # The field-rule struct as the library carries it.
 FIELD_KEYS = (
     "question_id",
@@ -67,6 +69,7 @@ def resolve_registry(registry: DataFrame) -> DataFrame:
     The aggregation is a hash aggregate with map-side combining, so a form id
     repeated many times never gathers its rows in one task.
     """
+    configure(registry.sparkSession)  # repeated map keys keep their last value
     registry = with_all_field_keys(registry)
     entry = F.struct("seq", "form_name", "target_table", "status", "fields")
     resolved = registry.groupBy("form_id").agg(
