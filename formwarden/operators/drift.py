@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 from formwarden.functions.arrays import explode_indexed
 from formwarden.functions.text import iso_utc_text
 from formwarden.sources.listings import live_questions
+from formwarden.sources.registry import FIELD_KEYS
 
 CHANGE_FIELDS = ("change_type", "question_id", "field_name", "old_value", "new_value")
 
 
+def _live_by_question(checked: DataFrame) -> DataFrame:
+    """(form_id, question_id, live_pos, title) from (form_id, questions); a repeated id counts once, at its first
+    place and with its last title."""
+    return explode_indexed(checked, "questions", ["form_id"], item="q").groupBy("form_id", F.col("q.id").alias("question_id")).agg(
+        F.min("pos").alias("live_pos"), F.max_by("q.title", "pos").alias("title"))
+
+
 def _changes_by_form(checked: DataFrame) -> DataFrame:
     """(form_id, changes) of forms whose rules or live questions differ, from (form_id, fields, questions).
 
-    Rules and questions meet as rows, so a form's cost is in proportion to its size. A repeated live id counts
-    once, at its first place and with its last title. A rule without an id has no live question.
+    Rules and questions meet as rows, so a form's cost is in proportion to its size. A rule without an id has no
+    live question.
     """
     rules = explode_indexed(checked, "fields", ["form_id"], item="rule").select(
         "form_id", "rule.question_id", F.col("pos").alias("rule_pos"), "rule.field_name")
-    live = explode_indexed(checked, "questions", ["form_id"], item="q").groupBy("form_id", F.col("q.id").alias("question_id")).agg(
-        F.min("pos").alias("live_pos"), F.max_by("q.title", "pos").alias("title"))
+    live = _live_by_question(checked)
     name, title = F.col("field_name"), F.col("title")
     kind = F.when(F.col("rule_pos").isNull(), 0).when(F.col("live_pos").isNull(), 1).when(~name.eqNullSafe(title), 2)
     change = F.struct(
@@ -52,6 +59,34 @@ def schema_drift_check(resolved: DataFrame, listings: DataFrame) -> DataFrame:
     return rows.select("form_id", F.col("position").cast("int").alias("position"), *[F.col("c." + k).alias(k) for k in CHANGE_FIELDS])
 
 
+def refreshed_registry(resolved: DataFrame, listings: DataFrame) -> DataFrame:
+    """The registry with a rule for every live question, as the next version to store.
+
+    Present rules keep their order and protection. Those whose question is gone are marked deprecated, and titles
+    are brought up to date. New questions follow as redacted patient data, so that nothing is released before
+    somebody has classified it. Forms that could not be fetched keep their rules as they are.
+    """
+    checked = live_questions(listings).where(F.col("fetch_status").isin(200, 404))
+    live = _live_by_question(checked.join(resolved.select("form_id"), "form_id", "left_semi"))
+    rules = explode_indexed(resolved, "fields", ["form_id"], item="rule").select(
+        "form_id", F.col("rule.question_id").alias("question_id"), F.col("pos").alias("rule_pos"), "rule")
+    met = rules.join(live, ["form_id", "question_id"], "full_outer").join(
+        checked.select("form_id", F.lit(True).alias("fetched")).distinct(), "form_id", "left")
+    new, title = F.col("rule_pos").isNull(), F.nullif("title", F.lit(""))
+    values = {
+        "question_id": F.col("question_id"),
+        "field_name": F.when(new, F.coalesce(title, "question_id")).otherwise(F.col("rule.field_name")),
+        "contains_phi": new | F.col("rule.contains_phi"),
+        "deid_method": F.when(new, "redact").otherwise(F.col("rule.deid_method")),
+        "question_text": F.when(new, F.col("title")).otherwise(F.coalesce(title, "rule.question_text")),
+        "deprecated": F.col("live_pos").isNull() & F.col("fetched").isNotNull(),
+    }
+    field = F.struct(*[values.get(k, F.col(f"rule.{k}")).alias(k) for k in (*FIELD_KEYS, "deprecated")])
+    ordered = F.array_sort(F.collect_list(F.struct(new.alias("new"), F.coalesce("rule_pos", "live_pos").alias("pos"), field.alias("field"))))
+    fields = met.groupBy("form_id").agg(F.transform(ordered, lambda f: f["field"]).alias("fields"))
+    return resolved.drop("fields").join(fields, "form_id", "left").withColumn("fields", F.coalesce("fields", F.array()))
+
+
 def drift_report(resolved: DataFrame, listings: DataFrame, now) -> DataFrame:
     """One row per checked form with its ordered changes, including unchanged forms."""
     fc = form_changes(resolved, listings)

@@ -170,6 +170,14 @@ def raw_layer_rows(admitted: DataFrame) -> DataFrame:
     return _layer_select(ok, _positioned(F.col("answers"), F.col("rules"), deidentify=False))
 
 
+def curated_fields(safe: bool = False):
+    """The de-identified answers to registered questions, each with its position among all answers."""
+    return F.filter(
+        _positioned(F.col("answers"), F.col("rules"), deidentify=True, safe=safe),
+        lambda f: _rule(F.col("rules"), f["question_id"]).isNotNull(),
+    )
+
+
 def curated_layer_rows(admitted: DataFrame, policy: str = "compat") -> DataFrame:
     """Registered answers only, de-identified, for forms with at least one PHI rule.
 
@@ -179,12 +187,8 @@ def curated_layer_rows(admitted: DataFrame, policy: str = "compat") -> DataFrame
     """
     safe = check_policy(policy)
     ok = accepted(admitted).where(F.col("has_phi"))
-    registered = F.filter(
-        _positioned(F.col("answers"), F.col("rules"), deidentify=True, safe=safe),
-        lambda f: _rule(F.col("rules"), f["question_id"]).isNotNull(),
-    )
     email = deid_hash(F.col("respondent_email")) if safe else None
-    return _layer_select(ok, registered, email)
+    return _layer_select(ok, curated_fields(safe), email)
 
 
 def deidentified_answers(admitted: DataFrame, policy: str = "compat") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formwarden.functions.deid import apply_rule, deid_hash
 from formwarden.functions.text import strip_unicode
-from formwarden.operators.ingest import accepted, answers_with_rules
+from formwarden.operators.ingest import accepted, answers_with_rules, curated_fields
 
 #: What patient data looks like inside an answer.
 CONTENT_PATTERNS = {
@@ -73,6 +73,39 @@ def reidentification_risk(admitted: DataFrame) -> DataFrame:
     return responses.join(groups, "form_id").select("form_id", "responses", "groups", "smallest_group", "singled_out")
 
 
+def release_candidates(admitted: DataFrame) -> DataFrame:
+    """Curated rows as (seq, form_id, response, fields), with protected values that passed unchanged redacted.
+
+    Each field also tells whether its value is generalised, and so could single a person out with others."""
+    def checked(f):
+        rule = F.try_element_at("rules", f["question_id"])
+        unchanged = rule["contains_phi"] & (f["value"] == F.get("answers", f["pos"])["answer"]) & (f["value"] != "")
+        return F.struct(
+            f["pos"].alias("pos"), f["question_id"].alias("question_id"), f["field_name"].alias("field_name"),
+            F.when(unchanged, "[REDACTED]").otherwise(f["value"]).alias("value"),
+            _protected_by(rule, "generalize").alias("generalised"),
+        )
+
+    rows = accepted(admitted).where("has_phi")
+    return rows.select("seq", "form_id", _response().alias("response"), F.transform(curated_fields(), checked).alias("fields"))
+
+
+def curated_release(candidates: DataFrame, k: int = 5) -> DataFrame:
+    """(seq, form_id, fields, withheld): rows whose generalised values fewer than k responses share lose these values."""
+    pairs = F.transform(F.filter("fields", lambda f: f["generalised"]), lambda f: F.struct(f["question_id"], f["value"]))
+    rows = candidates.withColumn("profile", F.array_sort(F.array_distinct(pairs)))
+    # One row per response first, so that a frequent profile is counted in parts.
+    responses = rows.where(F.size("profile") > 0).select("form_id", "profile", "response").distinct()
+    rare = responses.groupBy("form_id", "profile").count().where(F.col("count") < k)
+    marked = rows.join(rare, ["form_id", "profile"], "left").withColumn("withheld", F.col("count").isNotNull())
+
+    def released(f):
+        value = F.when(F.col("withheld") & f["generalised"], "[GENERALIZED]").otherwise(f["value"])
+        return F.struct(*[f[name].alias(name) for name in ("pos", "question_id", "field_name")], value.alias("value"))
+
+    return marked.select("seq", "form_id", F.transform("fields", released).alias("fields"), "withheld")
+
+
 def phi_content_scan(admitted: DataFrame) -> DataFrame:
     """Registered questions whose answers pass unchanged although they look like patient data."""
     r, answer = F.col("rule"), F.col("answer")

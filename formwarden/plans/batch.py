@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import explode_indexed
 from formwarden.operators import (
     access,
     audits,
@@ -27,7 +28,7 @@ from formwarden.operators import (
     telemetry,
 )
 from formwarden.plans import audit_jobs, common
-from formwarden.plans.ingest_job import read_layer, run_ingest
+from formwarden.plans.ingest_job import erase_forms, read_layer, run_ingest
 from formwarden.plans.registry_store import next_version_path, open_registry, read_registry, write_registry
 from formwarden.session import new_run_dir
 from formwarden.sources import layer_store, listings, registry_documents, stored_layer
@@ -166,6 +167,16 @@ def register_forms(spark: SparkSession, root: str, store: str | None = None) ->
     return outcomes.drop("received_at", "body")
 
 
+def registry_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rules of the next registry version, which follows the forms' live questions."""
+    current, store, version = _stored_registry(spark, root, store)
+    refreshed = drift.refreshed_registry(resolve_registry(current), read_table(spark, root, "form_listings"))
+    written = read_registry(spark, store, write_registry(refreshed, store, version))
+    rules = explode_indexed(written, "fields", ["form_id"], pos="position", item="rule")
+    columns = ("question_id", "field_name", "question_text", "contains_phi", "deid_method", "field_type", "deprecated")
+    return rules.select("form_id", "position", *[F.col(f"rule.{c}").alias(c) for c in columns])
+
+
 def reregistration_review(spark: SparkSession, root: str) -> DataFrame:
     """Forms registered again with another answer on patient data than the registry holds."""
     resolved = common.registry(spark, root)
@@ -381,6 +392,38 @@ def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
     return reviews.reidentification_risk(common.admitted(spark, root))
 
 
+def curated_release(spark: SparkSession, root: str, k: int = 5, store: str | None = None) -> DataFrame:
+    """Curated answers for use outside the department: none of their generalised values singles out fewer than k responses.
+
+    The release is written as a table of its own, the next version below store. It has no request numbers and is
+    sorted by its contents, so that nothing leads back to the layers. The result names the requests, for review."""
+    work = f"{new_run_dir(spark, 'release')}/candidates"
+    candidates = reviews.release_candidates(common.admitted(spark, root))
+    candidates.write.parquet(work)
+    released = reviews.curated_release(spark.read.schema(candidates.schema).parquet(work), k)
+    table = released.drop("seq").hint("rebalance").sortWithinPartitions("form_id", "fields")
+    table.write.parquet(next_version_path(spark, store or new_run_dir(spark, "released")))
+    return released
+
+
+def form_erasure(spark: SparkSession, root: str, form_ids=None, store: str | None = None) -> DataFrame:
+    """Erase all stored responses of forms from both layers, the dead letters and the earlier writer's layer.
+
+    form_ids: the forms to erase; by default those that were deleted at their source.
+    store: an ingest job's folder; landing is ingested first where that has not happened yet."""
+    if form_ids is None:
+        deleted = read_table(spark, root, "form_listings").where("fetch_status = 404")
+    else:
+        deleted = spark.createDataFrame([(i,) for i in form_ids], "form_id string")
+    paths = _ingested(spark, root, store)
+    legacy = f"{paths['raw']}_legacy"
+    if _missing(spark, f"{legacy}/_SUCCESS"):
+        _append(read_table(spark, root, "raw_layer", spread=True), legacy, "legacy")
+    stores = {"raw": (paths["raw"], paths["outcomes"]), "curated": (paths["curated"], paths["outcomes"]),
+              "dead_letter": (paths["deadletter"], paths["outcomes"]), "legacy": (legacy, None)}
+    return erase_forms(spark, deleted.select("form_id").where("form_id is not null").distinct(), stores)
+
+
 def phi_content_scan(spark: SparkSession, root: str) -> DataFrame:
     """Registered questions whose unprotected answers look like patient data."""
     return reviews.phi_content_scan(common.admitted(spark, root))
@@ -412,7 +455,7 @@ def dead_letter_replay(spark: SparkSession, root: str, store: str | None = None)
     _, activated = registry_ops.activate_forms(read_table(spark, root, "activation_requests"),
                                                common.registry(spark, root))
     after = resolve_registry(registry_ops.apply_activations(reg_raw, activated))
-    letters = spark.read.parquet(paths["deadletter"])
+    letters = read_layer(spark, paths["deadletter"])
     replayed = ingest.replay_dead_letters(letters, after)
     path = next_version_path(spark, f"{paths['deadletter']}_replays")
     replayed.write.parquet(path)
@@ -601,6 +644,11 @@ def failure_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.failure_diagnosis(*logs)
 
 
+def outage_report(spark: SparkSession, root: str, limit_minutes: int = 240) -> DataFrame:
+    """Periods in which no response could be processed, against the longest downtime allowed."""
+    return telemetry.outages(_requests(spark, root), limit_minutes)
+
+
 def service_health(spark: SparkSession, root: str, now=None, hours: int = 24) -> DataFrame:
     """Health grades of the ingest service."""
     r = _requests(spark, root)

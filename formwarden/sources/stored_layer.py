@@ -6,6 +6,8 @@ new version of the layer's contents, `<root>_contents/version=<n>/`: which piece
 batches are merged into them. That last write is the only step that readers see. Before it they read what
 they read before; a run that breaks off leaves a piece that nothing refers to.
 
+A store without tables of its own, such as the dead letters, is kept as one table.
+
 Files that no longer belong to the layer are not deleted here. A query that began earlier can still read
 them; `superseded` names their folders for the storage's own clean-up. One upkeep job runs at a time, and
 ingest can run beside it.
@@ -25,6 +27,8 @@ from formwarden.session import configure
 
 CONTENTS = "target_table string, piece string, batch_id string"
 FILE_BYTES = 128 << 20
+#: Stands for the table of rows that belong to none.
+ONE_TABLE = "all"
 
 
 def read_partitions(spark: SparkSession, *paths: str, base: str | None = None) -> DataFrame:
@@ -54,6 +58,8 @@ def _contents(spark: SparkSession, root: str) -> tuple[dict[str, list[str]], lis
 
 def _appended(spark: SparkSession, root: str, merged: list[str]) -> DataFrame:
     rows = read_partitions(spark, root)
+    if "target_table" not in rows.columns:
+        rows = rows.withColumn("target_table", F.lit(ONE_TABLE))
     return rows.where(~F.col("batch_id").isin(merged)) if merged else rows
 
 
@@ -91,20 +97,39 @@ def layer_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def committed_batches(spark: SparkSession, root: str, outcomes_root: str | None) -> list[str]:
-    """Batches of the layer that are complete: those with outcomes, or all where no outcomes are kept."""
+    """Batches of the layer that are complete: those with outcomes, or all where no outcomes are kept.
+
+    Replayed dead letters have outcomes of their own, beside the others."""
     batches = read_partitions(spark, root).select("batch_id").distinct()
     if outcomes_root:
-        batches = batches.join(read_partitions(spark, outcomes_root).select("batch_id").distinct(), "batch_id", "left_semi")
+        finished = read_partitions(spark, outcomes_root).select("batch_id")
+        try:
+            finished = finished.union(read_partitions(spark, f"{outcomes_root}_replayed").select("batch_id"))
+        except AnalysisException:  # nothing was replayed
+            pass
+        batches = batches.join(finished.distinct(), "batch_id", "left_semi")
     return [row[0] for row in batches.collect()]
 
 
+def _matching(rows: DataFrame, wanted: Column | DataFrame) -> DataFrame:
+    if isinstance(wanted, DataFrame):
+        return rows.join(wanted, wanted.columns, "left_semi")
+    return rows.where(wanted)
+
+
+def _without(rows: DataFrame, unwanted: Column | DataFrame) -> DataFrame:
+    if isinstance(unwanted, DataFrame):
+        return rows.join(unwanted, unwanted.columns, "left_anti")
+    return rows.where(~F.coalesce(unwanted, F.lit(False)))
+
+
 def merge_files(spark: SparkSession, root: str, outcomes_root: str | None = None, file_bytes: int = FILE_BYTES,
-                drop: Column | None = None) -> bool:
+                drop: Column | DataFrame | None = None) -> bool:
     """Merge appended batches and small files of each table into few files; returns whether anything changed.
 
     outcomes_root: where ingest records finished batches; others are left for later. Files of at least
     file_bytes stay as they are, unless they hold rows to drop.
-    drop: true for the rows that shall no longer belong to the layer.
+    drop: true for the rows that shall no longer belong to the layer, or a table of the keys of such rows.
     """
     configure(spark)
     pieces, merged = _contents(spark, root)
@@ -121,7 +146,7 @@ def merge_files(spark: SparkSession, root: str, outcomes_root: str | None = None
         others = small.groupBy("target_table").agg(F.sum("n").alias("all"))
         chosen = small.join(others, "target_table").where("grown or all > 1").select("target_table", "piece")
         if drop is not None:
-            chosen = chosen.union(old.where(drop).select("target_table", "piece")).distinct()
+            chosen = chosen.union(_matching(old, drop).select("target_table", "piece")).distinct()
         chosen = {(row["target_table"], row["piece"]) for row in chosen.collect()}
         taken = {piece: [t for t in tables if (t, piece) in chosen] for piece, tables in pieces.items()}
         taken = {piece: tables for piece, tables in taken.items() if tables}
@@ -137,8 +162,9 @@ def merge_files(spark: SparkSession, root: str, outcomes_root: str | None = None
     wanted = F.least(F.count(F.lit(1)), F.ceil(F.sum("bytes") / file_bytes))
     wanted = files.groupBy("target_table").agg(wanted.cast("int").alias("_files"))
     if drop is not None:
-        rows = rows.where(~F.coalesce(drop, F.lit(False)))
-    share = F.pmod(F.xxhash64("response_id", "ingested_at"), F.coalesce("_files", F.lit(1))).alias("_share")
+        rows = _without(rows, drop)
+    spread = [name for name in ("response_id", "ingested_at", "seq") if name in rows.columns]
+    share = F.pmod(F.xxhash64(*spread), F.coalesce("_files", F.lit(1))).alias("_share")
     piece = uuid.uuid4().hex
     dealt = rows.join(wanted, "target_table", "left").select(*rows.columns, share).repartition("target_table", "_share")
     dealt.drop("_share").sortWithinPartitions("target_table", "form_id").write.partitionBy("target_table").parquet(
@@ -155,7 +181,15 @@ def merge_files(spark: SparkSession, root: str, outcomes_root: str | None = None
 
 
 def superseded(spark: SparkSession, root: str) -> DataFrame:
-    """(folder) of batches whose rows are all in merged pieces: free for the storage's clean-up."""
-    _, batches = _contents(spark, root)
-    rows = read_partitions(spark, root).where(F.col("batch_id").isin(batches))
-    return rows.select(F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/", 1).alias("folder")).distinct()
+    """(folder) of everything that no longer belongs to the layer: free for the storage's clean-up.
+
+    These are merged batches, and pieces whose rows were written anew or dropped since."""
+    pieces, batches = _contents(spark, root)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/", 1).alias("folder")
+    old = read_partitions(spark, root).where(F.col("batch_id").isin(batches)).select(folder)
+    try:
+        written = read_partitions(spark, f"{root}_merged").select(folder).distinct()
+    except AnalysisException:  # nothing was merged, or no row was left
+        return old.distinct()
+    current = _merged(spark, root, pieces).select(folder) if any(pieces.values()) else old.limit(0)
+    return old.distinct().union(written.join(current.distinct(), "folder", "left_anti"))
