@@ -35,8 +35,11 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Shortest payload worth a revisit record.
 REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 2000
-#: Captures that one task merges.
+#: Captures that one task merges, unless that makes more than MOST_RANGES ranges.
 CAPTURES_PER_RANGE = 50_000
+MOST_RANGES = 20_000
+#: Keys sampled for each range, and so at most 1,000,000 in all.
+KEYS_PER_RANGE = 50
 #: Stands for a null id in archives.
 NO_ID = -(2**63)
 CAPTURE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url_key string, captured string, archive string"
@@ -163,9 +166,12 @@ class LoserTree:
 
 def _boundaries(pages: DataFrame, ranges: int) -> list[tuple]:
     """Keys that part the captures into ranges of about equal size, from a sample by hash of bounded size."""
-    total = max(1, pages.count())
-    share = min(1_000_000, 1_000_000 * 200 * ranges // total)
-    sample = _filled(pages).where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share).select("url", "captured", "page_id")
+    if ranges == 1:
+        return []
+    parts = 1 << 40
+    share = min(parts, parts * KEYS_PER_RANGE * ranges // max(1, pages.count()))
+    mixed = F.pmod(F.xxhash64("page_id", "url", "captured"), F.lit(parts))
+    sample = _filled(pages).where(mixed < share).select("url", "captured", "page_id")
     keys = sorted((url_key(r["url"]), r["captured"], r["page_id"]) for r in sample.collect())
     return [keys[i * len(keys) // ranges] for i in range(1, ranges)] if len(keys) >= ranges else []
 
@@ -179,7 +185,7 @@ def capture_history(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     path = new_run_dir(spark, "archives")
     write_archives(pages, path)
-    boundaries = _boundaries(pages, max(1, pages.count() // CAPTURES_PER_RANGE))
+    boundaries = _boundaries(pages, min(MOST_RANGES, max(1, pages.count() // CAPTURES_PER_RANGE)))
 
     def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
