@@ -39,6 +39,8 @@ SEED = 42
 #: Distinct fingerprints that one task compares with each other.
 BUCKET = 2000
 LEVELS = 4
+#: A fingerprint with more than one in so many documents is joined without a shuffle.
+COMMON = 1000
 #: Shingles whose bits are summed at a time.
 BLOCK = 1 << 14
 
@@ -137,14 +139,27 @@ def _spanning_links(prints: np.ndarray, ids: np.ndarray, radius: int) -> np.ndar
     return np.array(links, np.int64).reshape(-1, 2)
 
 
+def _of_fingerprint(prints: DataFrame, named: DataFrame) -> DataFrame:
+    """The documents joined to their fingerprint's row of named, which counts its copies.
+
+    Exact copies share one key, which a shuffle would send to one task. Fewer than COMMON fingerprints can each
+    hold more than that share of all documents; these few are broadcast, so their documents stay where they are.
+    """
+    common = F.col("copies") > prints.count() / COMMON
+    few = F.broadcast(named.where(common))
+    others = prints.join(few.select("fingerprint"), "fingerprint", "left_anti").join(named.where(~common), "fingerprint")
+    return prints.join(few, "fingerprint").unionByName(others)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id): fingerprint in hexadecimal, component by its smallest doc_id."""
     known = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     prints = stored(fingerprints(known, shingle_words), "fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
-    parts = connected_components(near_links(nodes, radius))
-    named = nodes.join(parts, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    nodes = stored(nodes, "fingerprints")
+    parts = connected_components(near_links(nodes.select("fingerprint", "node"), radius))
+    named = nodes.join(parts, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"), "copies")
+    return _of_fingerprint(prints, stored(named, "components")).select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.nullif("component_id", F.lit(NO_ID)).alias("component_id"),
