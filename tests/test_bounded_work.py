@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from formwarden.operators import telemetry
 from formwarden.operators.ordering import exact_percentile
 from formwarden.plans import batch, ingest_job
 from formwarden.plans.common import registry
@@ -77,3 +78,12 @@ def test_percentile_of_one_value_a_million_times(spark):
         found = exact_percentile(rows, "k", "v", share).collect()
         expected = rows.groupBy("k").agg(F.percentile("v", share)).collect()
         assert bag(found) == bag(expected)
+
+
+def test_outages_sum_up_no_rest_of_a_log_for_each_row(spark):
+    found = telemetry.outages(spark.range(100).selectExpr(
+        "timestamp_seconds(id) as timestamp", "'process-response' as name", "if(id % 3 = 0, '200', '500') as result_code",
+        "map('form_id', 'f') as custom_dimensions"))
+    assert found.count() == 33 and found.where("failures = 2 and forms = 1").count() == 33
+    # A frame from the current row to the end of its window takes time that grows with the square of the rows.
+    assert "RangeFrame, currentrow$(), unboundedfollowing$()" not in found._jdf.queryExecution().optimizedPlan().toString()
