@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def with_values(df: DataFrame, **values) -> DataFrame:
+    """Add columns that are computed once per row, however often later steps and filters use them."""
+    return df.select(*df.columns, F.inline_outer(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+
+
 def explode_indexed(df: DataFrame, array, keep, pos: str = "pos", item: str = "item") -> DataFrame:
     """One row per element: the keep columns, the 0-based position and the element."""
     arr = F.col(array) if isinstance(array, str) else array

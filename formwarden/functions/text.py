@@ -49,10 +49,10 @@ def strip_unicode(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def variant_text(v: Column) -> Column:
+def variant_text(v: Column, kind: Column | None = None) -> Column:
     """A JSON value as answer text: null -> '', text as is, true/false -> 'True'/'False',
-    integers as written, arrays and objects as compact JSON."""
-    t = F.schema_of_variant(v)
+    integers as written, arrays and objects as compact JSON. kind: its schema_of_variant, where that is known."""
+    t = F.schema_of_variant(v) if kind is None else kind
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(""))
         .when(t == "STRING", v.cast("string"))
@@ -74,9 +74,11 @@ def quote_numbers(body: Column) -> Column:
     return F.regexp_replace(body, _JSON_NUMBER, '$1"$2"')
 
 
-def loses_digits(v: Column) -> Column:
-    """True for a JSON number that may read differently once parsed, such as 3.50, 1e3 or -0."""
-    t = F.schema_of_variant(v)
+def loses_digits(v: Column, kind: Column | None = None) -> Column:
+    """True for a JSON number that may read differently once parsed, such as 3.50, 1e3 or -0.
+
+    kind: its schema_of_variant, where that is known."""
+    t = F.schema_of_variant(v) if kind is None else kind
     number = t.isin("FLOAT", "DOUBLE") | t.startswith("DECIMAL")
     return number | ((t == "BIGINT") & (F.try_variant_get(v, "$", "bigint") == 0))
 

@@ -25,10 +25,7 @@ def derived_response_id(seq, body):
     SHA-256 of the request number and body. It is the same in both layers and on
     every replay, and two people who give equal answers get different ids."""
     h = F.sha2(F.concat_ws(":", seq.cast("string"), body), 256)
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-        F.substring(h, 17, 4), F.substring(h, 21, 12),
-    )
+    return F.regexp_replace(h, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
 def stored_response_id(seq, response_id, body):
@@ -133,23 +130,29 @@ def _rule(rules, qid):
     return F.try_element_at(rules, qid)
 
 
-def _positioned(answers, rules, deidentify: bool, safe: bool = False):
-    def one(a, i):
-        r = _rule(rules, a["question_id"])
-        name = F.when(r.isNull(), a["question_id"]).otherwise(r["field_name"])
-        value = a["answer"]
+def _ruled(answers, rules):
+    """Each answer with its position and its rule, which is looked up once."""
+    return F.transform(answers, lambda a, i: F.struct(
+        i.cast("int").alias("pos"), a["question_id"].alias("question_id"), a["answer"].alias("answer"),
+        _rule(rules, a["question_id"]).alias("rule")))
+
+
+def _stored(ruled, deidentify: bool, safe: bool = False):
+    """Answers from _ruled as a layer stores them."""
+    def one(a):
+        r, value = a["rule"], a["answer"]
         if deidentify:
             value = F.when(r.isNull(), value).otherwise(
                 apply_rule(value, r["contains_phi"], r["deid_method"], r["field_type"], safe)
             )
         return F.struct(
-            i.cast("int").alias("pos"),
+            a["pos"].alias("pos"),
             a["question_id"].alias("question_id"),
-            name.alias("field_name"),
+            F.when(r.isNull(), a["question_id"]).otherwise(r["field_name"]).alias("field_name"),
             value.alias("value"),
         )
 
-    return F.transform(answers, one)
+    return F.transform(ruled, one)
 
 
 def _layer_select(df: DataFrame, fields, email=None) -> DataFrame:
@@ -167,15 +170,13 @@ def _layer_select(df: DataFrame, fields, email=None) -> DataFrame:
 def raw_layer_rows(admitted: DataFrame) -> DataFrame:
     """Every accepted response with all its answers unchanged, in order."""
     ok = accepted(admitted)
-    return _layer_select(ok, _positioned(F.col("answers"), F.col("rules"), deidentify=False))
+    return _layer_select(ok, _stored(_ruled(F.col("answers"), F.col("rules")), deidentify=False))
 
 
 def curated_fields(safe: bool = False):
     """The de-identified answers to registered questions, each with its position among all answers."""
-    return F.filter(
-        _positioned(F.col("answers"), F.col("rules"), deidentify=True, safe=safe),
-        lambda f: _rule(F.col("rules"), f["question_id"]).isNotNull(),
-    )
+    registered = F.filter(_ruled(F.col("answers"), F.col("rules")), lambda a: a["rule"].isNotNull())
+    return _stored(registered, deidentify=True, safe=safe)
 
 
 def curated_layer_rows(admitted: DataFrame, policy: str = "compat") -> DataFrame:

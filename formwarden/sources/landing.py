@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formwarden.functions.arrays import with_values
 from formwarden.functions.text import (
     CHANGING_NUMBER,
     PASSTHROUGH_METADATA_KEYS,
@@ -25,6 +26,13 @@ from formwarden.functions.text import (
 
 ANSWER_TYPE = "array<struct<question_id:string,question:string,answer:string>>"
 
+# What is read of a parsed body; a value of another shape than an array or object here reads as null.
+BODY_TYPE = (
+    "struct<form_id:variant,response_id:variant,submitted_at:variant,respondent_email:variant,"
+    "answers:array<struct<question_id:variant,question:variant,answer:variant>>>"
+)
+BODY_COLUMNS = ("_form_id", "_response_id", "_submitted_at", "_respondent_email", "_answers")
+
 # Validation failures, in the order they are checked.
 VALIDATION_ERRORS = (
     "invalid_json",
@@ -54,79 +62,77 @@ def _null_or_missing(v):
 
 
 def _answer_item_incomplete(x):
-    is_obj = F.schema_of_variant(x).startswith("OBJECT")
-    missing = (
-        F.variant_get(x, "$.question_id", "variant").isNull()
-        | F.variant_get(x, "$.question", "variant").isNull()
-        | F.variant_get(x, "$.answer", "variant").isNull()
-    )
-    return ~is_obj | missing
+    return x.isNull() | x["question_id"].isNull() | x["question"].isNull() | x["answer"].isNull()
 
 
 def _answer_item_not_text(x):
-    return ~(
-        is_text(F.variant_get(x, "$.question_id", "variant"))
-        & is_text(F.variant_get(x, "$.question", "variant"))
-        & is_text(F.variant_get(x, "$.answer", "variant"))
-    )
+    return ~(is_text(x["question_id"]) & is_text(x["question"]) & is_text(x["answer"]))
 
 
-def validate_bodies(landing: DataFrame) -> DataFrame:
-    """Add the parsed body `v` and the first validation failure `error` (null when valid)."""
-    # The parsed value comes out of a one-row generator. Predicates written
-    # later on parsed fields can then be pushed down only as far as this
-    # value, never into the parse itself, so each body is parsed once.
-    df = landing.select(*landing.columns, F.inline_outer(F.array(F.struct(parse_whole_json(F.col("body")).alias("v")))))
+def _read_bodies(landing: DataFrame) -> DataFrame:
+    """Add the parsed body `v`, whether it `is_object`, and its known keys (BODY_COLUMNS)."""
+    # Each value comes out of a one-row generator. Predicates written later on
+    # fields can then be pushed down only as far as these values, never into
+    # the parse itself, so each body is parsed once.
+    df = with_values(landing, v=parse_whole_json(F.col("body")), _brace=starts_with_brace(F.col("body")))
+    is_object = F.col("v").isNotNull() & F.col("_brace")
+    keys = F.inline_outer(F.array(F.try_variant_get("v", "$", BODY_TYPE))).alias(*BODY_COLUMNS)
+    return df.select(*landing.columns, "v", is_object.alias("is_object"), keys)
+
+
+def _validation_error():
+    """The first validation failure of a body from _read_bodies, null when it is valid."""
     v = F.col("v")
-    is_object = v.isNotNull() & starts_with_brace(F.col("body"))
-    fid = F.variant_get(v, "$.form_id", "variant")
-    answers = F.variant_get(v, "$.answers", "variant")
-    answer_items = F.try_variant_get(v, "$.answers", "array<variant>")
-    answers_bad_shape = _present(answers) & answer_items.isNull()
-    sub = F.variant_get(v, "$.submitted_at", "variant")
+    fid, rid, sub, mail, items = (F.col(c) for c in BODY_COLUMNS)
+    answers_bad_shape = items.isNull() & _present(F.variant_get(v, "$.answers", "variant"))
     sub_bad = _present(sub) & ~F.is_variant_null(sub) & (
         ~is_text(sub) | parse_iso_utc(F.variant_get(sub, "$", "string")).isNull()
     )
-    rid = F.variant_get(v, "$.response_id", "variant")
-    mail = F.variant_get(v, "$.respondent_email", "variant")
     meta_bad = (_present(rid) & ~is_text(rid)) | (_present(mail) & ~is_text(mail))
-    error = (
+    return (
         F.when(v.isNull(), F.lit("invalid_json"))
-        .when(~is_object, F.lit("not_object"))
+        .when(~F.col("is_object"), F.lit("not_object"))
         .when(_null_or_missing(fid), F.lit("missing_form_id"))
         .when(~is_text(fid), F.lit("form_id_not_text"))
         .when(
-            answers_bad_shape | F.coalesce(F.exists(answer_items, _answer_item_incomplete), F.lit(False)),
+            answers_bad_shape | F.coalesce(F.exists(items, _answer_item_incomplete), F.lit(False)),
             F.lit("answer_incomplete"),
         )
-        .when(F.coalesce(F.exists(answer_items, _answer_item_not_text), F.lit(False)), F.lit("answer_not_text"))
+        .when(F.coalesce(F.exists(items, _answer_item_not_text), F.lit(False)), F.lit("answer_not_text"))
         .when(sub_bad, F.lit("bad_submitted_at"))
         .when(meta_bad, F.lit("metadata_not_text"))
     )
-    return df.withColumn("error", error)
+
+
+def validate_bodies(landing: DataFrame) -> DataFrame:
+    """Add the parsed body `v` and the first validation failure `error` (null when valid)."""
+    return _read_bodies(landing).withColumn("error", _validation_error()).drop("is_object", *BODY_COLUMNS)
 
 
 def _passthrough_answers(body):
     """Answers of a pass-through body, in document order, metadata keys skipped and numbers as written."""
 
-    def entries(text, kind):
+    def kept(text, kind):
         read = object_entries(F.from_json(text, f"struct<raw_response: map<string, {kind}>>")["raw_response"])
         return F.filter(read, lambda e: ~e["key"].isin(*PASSTHROUGH_METADATA_KEYS) & ~e["key"].startswith("@"))
 
     # Only bodies with numbers that parsing may change are read a second time, with their numbers as strings.
     quoted = F.when(body.rlike(CHANGING_NUMBER), quote_numbers(body))
+    entries = F.transform(
+        kept(body, "variant"),
+        lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"), F.schema_of_variant(e["value"]).alias("kind")))
     return F.zip_with(
-        entries(body, "variant"), F.coalesce(entries(quoted, "string"), F.array()),
+        entries, F.coalesce(kept(quoted, "string"), F.array()),
         lambda e, written: F.struct(
             e["key"].alias("question_id"), e["key"].alias("question"),
-            F.when(loses_digits(e["value"]), written["value"]).otherwise(variant_text(e["value"])).alias("answer"),
+            F.when(loses_digits(e["value"], e["kind"]), written["value"])
+            .otherwise(variant_text(e["value"], e["kind"])).alias("answer"),
         ),
     )
 
 
-def _metadata_text(v, body, key):
+def _metadata_text(value, body, key):
     """A metadata value of a pass-through body as text, '' when missing or null, numbers as written."""
-    value = F.variant_get(v, f"$.raw_response.{key}", "variant")
     written = F.try_variant_get(F.try_parse_json(quote_numbers(body)), f"$.raw_response.{key}", "string")
     return F.when(_null_or_missing(value), F.lit("")).when(loses_digits(value), written).otherwise(variant_text(value))
 
@@ -138,39 +144,39 @@ def parse_submissions(landing: DataFrame) -> DataFrame:
     form_id, passthrough, answers, respondent_email, submitted_at,
     response_id. Rows that are not JSON objects keep null fields.
     """
-    df = validate_bodies(landing)
-    v = F.col("v")
-    obj = F.col("error").isNull() | ~F.col("error").isin("invalid_json", "not_object")
-    fid = F.variant_get(v, "$.form_id", "variant")
-    direct = F.try_variant_get(v, "$.answers", ANSWER_TYPE)
+    v, obj, passthrough = (F.col(c) for c in ("v", "is_object", "passthrough"))
+    df = with_values(_read_bodies(landing), error=_validation_error(),
+                     direct=F.when(obj, F.try_variant_get(v, "$.answers", ANSWER_TYPE)))
+    direct_empty = F.coalesce(F.size("direct"), F.lit(0)) <= 0
     raw_map = F.try_variant_get(v, "$.raw_response", "map<string,variant>")
-    direct_empty = F.coalesce(F.size(direct), F.lit(0)) <= 0
-    passthrough = obj & direct_empty & (F.coalesce(F.size(raw_map), F.lit(0)) > 0)
-    empty_answers = F.array().cast(ANSWER_TYPE)
+    df = with_values(df, passthrough=obj & direct_empty & (F.coalesce(F.size(raw_map), F.lit(0)) > 0))
     answers = F.when(passthrough, _passthrough_answers(F.col("body"))).otherwise(
-        F.coalesce(direct, empty_answers)
+        F.coalesce("direct", F.array().cast(ANSWER_TYPE))
     )
-    body_rid = F.when(is_text(F.variant_get(v, "$.response_id", "variant")), F.variant_get(v, "$.response_id", "string"))
+    df = with_values(df, answers=F.when(obj, answers), **{
+        f"_{key}": F.when(passthrough, F.variant_get(v, f"$.raw_response.{key}", "variant")) for key in ("responder", "responseId")})
+
+    def text(key):
+        return F.when(is_text(F.col(f"_{key}")), F.variant_get(F.col(f"_{key}"), "$", "string"))
+
     response_id = (
-        F.when(F.coalesce(body_rid, F.lit("")) != "", body_rid)
-        .when(passthrough, _metadata_text(v, F.col("body"), "responseId"))
+        F.when(F.coalesce(text("response_id"), F.lit("")) != "", text("response_id"))
+        .when(passthrough, _metadata_text(F.col("_responseId"), F.col("body"), "responseId"))
         .otherwise(F.lit(""))
     )
-    body_mail = F.when(is_text(F.variant_get(v, "$.respondent_email", "variant")),
-                       F.variant_get(v, "$.respondent_email", "string"))
-    email = F.when(passthrough, _metadata_text(v, F.col("body"), "responder")).otherwise(F.coalesce(body_mail, F.lit("")))
-    sub_text = F.when(is_text(F.variant_get(v, "$.submitted_at", "variant")), F.variant_get(v, "$.submitted_at", "string"))
-    submitted = F.coalesce(parse_iso_utc(sub_text), F.col("received_at"))
+    email = F.when(passthrough, _metadata_text(F.col("_responder"), F.col("body"), "responder")).otherwise(
+        F.coalesce(text("respondent_email"), F.lit("")))
+    submitted = F.coalesce(parse_iso_utc(text("submitted_at")), F.col("received_at"))
     return df.select(
         "seq",
         "received_at",
         "body",
         "v",
         "error",
-        obj.alias("is_object"),
-        F.when(obj & is_text(fid), F.variant_get(fid, "$", "string")).alias("form_id"),
-        passthrough.alias("passthrough"),
-        F.when(obj, answers).alias("answers"),
+        "is_object",
+        F.when(obj, text("form_id")).alias("form_id"),
+        "passthrough",
+        "answers",
         F.when(obj, email).alias("respondent_email"),
         F.when(obj, submitted).alias("submitted_at"),
         F.when(obj, response_id).alias("response_id"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from formwarden.operators import telemetry
@@ -87,3 +88,10 @@ def test_outages_sum_up_no_rest_of_a_log_for_each_row(spark):
     assert found.count() == 33 and found.where("failures = 2 and forms = 1").count() == 33
     # A frame from the current row to the end of its window takes time that grows with the square of the rows.
     assert "RangeFrame, currentrow$(), unboundedfollowing$()" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [batch.curated_layer_rows])
+def test_answers_of_a_body_are_read_once(spark, query):
+    plan = query(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    # Spark repeats an expression wherever its value is used, unless the value comes out of a step of its own.
+    assert plan.count("$.answers, ArrayType(StructType(StructField(question_id,StringType") == 1
