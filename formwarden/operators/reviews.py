@@ -37,10 +37,10 @@ def linked_records(admitted: DataFrame) -> DataFrame:
     hashed = F.transform(_answers_under("hash"), lambda a: a["answer"])
     values = F.filter(F.array_append(hashed, F.col("respondent_email")), lambda v: strip_unicode(v) != "")
     found = accepted(admitted).select(
-        F.explode(F.array_distinct(F.transform(values, deid_hash))).alias("link_id"),
+        F.explode_outer(F.array_distinct(F.transform(values, deid_hash))).alias("link_id"),
         _response().alias("response"),
         "submitted_at",
-    )
+    ).where("link_id is not null")
     # One row per identifier and response first, so that a frequent identifier is counted in parts.
     per_response = found.groupBy("link_id", "response").agg(
         F.min("submitted_at").alias("first"), F.max("submitted_at").alias("last")
