@@ -90,7 +90,7 @@ def test_outages_sum_up_no_rest_of_a_log_for_each_row(spark):
     assert "RangeFrame, currentrow$(), unboundedfollowing$()" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [batch.curated_layer_rows, batch.department_scope, batch.linked_records])
+@pytest.mark.parametrize("query", [batch.curated_layer_rows, batch.department_scope, batch.audit_sample, batch.linked_records])
 def test_answers_of_a_body_are_read_once(spark, query):
     plan = query(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     # Spark repeats an expression wherever its value is used, unless the value comes out of a step of its own.
