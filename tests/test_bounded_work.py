@@ -9,6 +9,8 @@ from formwarden.operators import telemetry
 from formwarden.operators.ordering import exact_percentile
 from formwarden.plans import batch, ingest_job
 from formwarden.plans.common import registry
+from formwarden.sources import stored_layer
+from formwarden.sources.tables import deal_out, replace_partitions
 from formwarden.streaming import alerts
 from formwarden.streaming.runner import file_stream, read_sink
 from tests.conftest import tables
@@ -95,3 +97,29 @@ def test_answers_of_a_body_are_read_once(spark, query):
     plan = query(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     # Spark repeats an expression wherever its value is used, unless the value comes out of a step of its own.
     assert plan.count("$.answers, ArrayType(StructType(StructField(question_id,StringType") == 1
+
+
+def test_large_row_groups_are_dealt_over_all_cores(spark, scratch_dir):
+    spark.range(100_000).coalesce(1).write.parquet(scratch_dir + "/one")
+    rows = deal_out(spark.read.parquet(scratch_dir + "/one"))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 2 * 100_000 / spark.sparkContext.defaultParallelism
+
+
+def _tasks_of(spark, action):
+    """How many tasks Spark runs for an action."""
+    context, group = spark.sparkContext, f"tasks of {id(action)}"
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    return sum(status.getStageInfo(stage).numTasks for stage in stages)
+
+
+def test_layers_of_many_tables_are_listed_in_few_tasks(spark, scratch_dir):
+    rows = spark.range(300).selectExpr("id as seq", "concat('t', id) as target_table", "'first' as batch_id").coalesce(1)
+    replace_partitions(rows, f"{scratch_dir}/raw", ["target_table", "batch_id"])
+    assert 0 < _tasks_of(spark, lambda: stored_layer.read_layer(spark, f"{scratch_dir}/raw")) < 300
