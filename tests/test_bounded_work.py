@@ -123,3 +123,14 @@ def test_layers_of_many_tables_are_listed_in_few_tasks(spark, scratch_dir):
     rows = spark.range(300).selectExpr("id as seq", "concat('t', id) as target_table", "'first' as batch_id").coalesce(1)
     replace_partitions(rows, f"{scratch_dir}/raw", ["target_table", "batch_id"])
     assert 0 < _tasks_of(spark, lambda: stored_layer.read_layer(spark, f"{scratch_dir}/raw")) < 300
+
+
+def test_only_written_partitions_are_replaced(spark, scratch_dir):
+    def write(batch, first, last):
+        rows = spark.range(first, last).selectExpr("id as seq", "id % 3 as target_table", f"'{batch}' as batch_id")
+        replace_partitions(rows, f"{scratch_dir}/raw", ["target_table", "batch_id"])
+        return sorted(r["seq"] for r in stored_layer.read_layer(spark, f"{scratch_dir}/raw").select("seq").collect())
+
+    assert write("a", 0, 6) == [0, 1, 2, 3, 4, 5]
+    assert write("b", 6, 9) == [0, 1, 2, 3, 4, 5, 6, 7, 8]
+    assert write("a", 0, 3) == [0, 1, 2, 6, 7, 8]
