@@ -1,9 +1,8 @@
-"""Byte-pair encoding with forced boundaries, and decoding.
+"""Byte-pair encoding of texts fragment by fragment, and decoding.
 
-Merges only ever build tokens of the vocabulary. Where two neighbouring bytes
-stand together inside no token at all, no merge can join them, so the text can
-be cut there, each fragment encoded on its own and the ids put in a row. Few
-fragments are new to a task, and the ids of the others are remembered.
+No token reaches over white space. A text can therefore be cut there, each
+fragment encoded on its own and the ids put in a row. Few fragments are new to
+a worker, and few words of those; the ids of the others are remembered.
 
 Defined results for odd input: null and empty texts have no ids and decode to
 the empty text; strings of special tokens in a text become those tokens;
@@ -12,8 +11,10 @@ repeated rows get equal results.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import os
 import struct
 import unicodedata
 from collections.abc import Iterator
@@ -28,8 +29,14 @@ from formwarden.llm.remembered import Remembered
 
 #: What the word tokenizer splits normalized text into; blanks between words are dropped.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Words whose ids a task keeps at a time.
-KEPT_WORDS = 600_000
+#: Fragments whose ids a worker keeps at a time, and as many words.
+KEPT = 400_000
+#: Characters of the longest fragment or word that is kept: scripts without blanks have very long ones, which rarely recur.
+LONGEST_KEPT = 40
+#: Marks that often follow a word, and are words of their own.
+MARKS = ".,;:!?"
+#: White space to Python, but not to the tokenizer.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def byte_letters() -> dict[int, str]:
@@ -51,39 +58,42 @@ class FragmentEncoder:
         vocabulary = document["model"]["vocab"]
         suffix = document["model"]["end_of_word_suffix"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in document["model"]["merges"]]
-        self.at_end = BPE(vocab=vocabulary, merges=merges, end_of_word_suffix=suffix)
-        self.inside = BPE(vocab=vocabulary, merges=merges)
+        self.model = BPE(vocab=vocabulary, merges=merges, end_of_word_suffix=suffix, cache_capacity=0)
         self.special = {t["content"]: t["id"] for t in document["added_tokens"]}
         self.split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         ids = vocabulary | self.special
         self.tokens = [""] * (1 + max(ids.values()))
         for token, i in ids.items():
             self.tokens[i] = token
-        self.joined = {pair for token in vocabulary for pair in _pairs(token.removesuffix(suffix))}
+        self.packed = [struct.pack("<I", i) for i in range(len(self.tokens))]
         self.letters = byte_letters()
-        self.words = Remembered(self._encode_word, KEPT_WORDS)
+        self.words = Remembered(self._encode_word, KEPT, LONGEST_KEPT)
+        self.fragments = Remembered(self._encode_fragment, KEPT, LONGEST_KEPT)
 
     def _encode_word(self, word: str) -> bytes:
-        """Ids of a word, fragment by fragment between its forced boundaries."""
-        letters = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        cuts = [i + 1 for i, pair in enumerate(_pairs(letters)) if pair not in self.joined]
-        ids, start = [], 0
-        for end in cuts:
-            ids += [token.id for token in self.inside.tokenize(letters[start:end])]
-            start = end
-        ids += [token.id for token in self.at_end.tokenize(letters[start:])]
-        return _packed(ids)
+        if not (word.isascii() and word.isalpha()):  # these letters stand for themselves
+            word = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(word)])
 
-    def _encode_plain(self, text: str) -> bytes:
+    def _encode_fragment(self, text: str) -> bytes:
         # Letter by letter, as the tokenizer does: no other form of sigma at the end of a word.
-        normal = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        normal = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        if normal.isalpha():
+            return self.words[normal]
+        if normal[:-1].isalpha() and normal[-1] in MARKS:
+            return self.words[normal[:-1]] + self.words[normal[-1]]
         return b"".join(map(self.words.__getitem__, WORD.findall(normal)))
 
+    def _encode_plain(self, text: str) -> bytes:
+        if any(separator in text for separator in SEPARATORS):
+            return self._encode_fragment(text)
+        return b"".join(map(self.fragments.__getitem__, text.split()))
+
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         out, at, text = [], 0, text or ""
         for found in self.split_special.finditer(text):
-            out += self._encode_plain(text[at : found.start()]), _packed([self.special[found[0]]])
+            out += self._encode_plain(text[at : found.start()]), self.packed[self.special[found[0]]]
             at = found.end()
         return b"".join([*out, self._encode_plain(text[at:] if at else text)])
 
@@ -92,22 +102,24 @@ class FragmentEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _pairs(token: str) -> list[str]:
-    return [token[i : i + 2] for i in range(len(token) - 1)]
+def worker_encoder(path: str) -> FragmentEncoder:
+    """The encoder of this worker process, which its tasks use one after the other."""
+    return _encoder(path, os.stat(path).st_mtime_ns)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, _changed: int) -> FragmentEncoder:
+    return FragmentEncoder(path)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document.
 
-    tokenizer: path of its file, which every task opens. keep_ids adds `ids`.
+    tokenizer: path of its file, which every worker opens. keep_ids adds `ids`.
     """
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = FragmentEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             ids = [encoder.encode(text) for text in batch["text"]]
             out = {

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formwarden.llm.bpe import FragmentEncoder
+from formwarden.llm.bpe import worker_encoder
 
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -36,12 +36,12 @@ SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<in
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     """Encode every document, end it with end_id, and write the ids below folder, which must be new.
 
-    tokenizer: path of its file, which every task opens. There are as many files as shuffle partitions
+    tokenizer: path of its file, which every worker opens. There are as many files as shuffle partitions
     at most; adaptive execution merges small ones.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = FragmentEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, start = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             encoded = [encoder.encode(text) + end for text in batch["text"].to_pylist()]

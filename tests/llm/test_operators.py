@@ -170,6 +170,15 @@ def test_tokens_equal_the_tokenizers(text):
     assert encoder.decode(encoder.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_tasks_of_a_worker_share_what_is_encoded(monkeypatch):
+    first = bpe.worker_encoder(tokenizer("word_bpe_49k.json"))
+    ids = first.encode("Stones, stones and\u3000Água " + "漢" * 100)
+    assert max(map(len, first.fragments)) < 100
+    later = bpe.worker_encoder(tokenizer("word_bpe_49k.json"))
+    monkeypatch.setattr(bpe, "WORD", None)  # what is known needs no splitting
+    assert later.encode("Stones, stones and\u3000Água") == ids[: len(later.encode("Stones, stones and Água"))]
+
+
 def test_token_digests(docs):
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     found = by_id(bpe.encode_documents(docs, tokenizer("word_bpe_49k.json"), keep_ids=True))
