@@ -10,7 +10,7 @@ from formwarden.operators.ordering import exact_percentile
 from formwarden.plans import batch, ingest_job
 from formwarden.plans.common import registry
 from formwarden.sources import stored_layer
-from formwarden.sources.tables import deal_out, replace_partitions
+from formwarden.sources.tables import deal_out, read_table, replace_partitions
 from formwarden.streaming import alerts
 from formwarden.streaming.runner import file_stream, read_sink
 from tests.conftest import tables
@@ -106,6 +106,19 @@ def test_large_row_groups_are_dealt_over_all_cores(spark, scratch_dir):
     assert sum(sizes) == 100_000 and max(sizes) < 2 * 100_000 / spark.sparkContext.defaultParallelism
 
 
+def test_bodies_in_one_large_row_group_are_read_for_all_cores(spark, scratch_dir):
+    spark.range(100_000).coalesce(1).write.parquet(scratch_dir + "/landing.parquet")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4096")  # many splits by bytes, all but one of them without a row
+    try:
+        rows = read_table(spark, scratch_dir, "landing", spread=True)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert sum(sizes) == 100_000 and max(sizes) < 2 * 100_000 / spark.sparkContext.defaultParallelism
+
+
 def _tasks_of(spark, action):
     """How many tasks Spark runs for an action."""
     context, group = spark.sparkContext, f"tasks of {id(action)}"
