@@ -146,3 +146,30 @@ def test_drift_of_a_large_form_and_of_rules_without_an_id(spark):
     found = drift.schema_drift_check(resolve_registry(registry_rows), listing).orderBy("position").collect()
     assert [(r["change_type"], r["question_id"]) for r in found] == [
         ("added", str(n + 1)), ("removed", "1"), ("removed", None), *[("renamed", str(i)) for i in range(1000, n + 1, 1000)]]
+
+
+def test_only_batches_begun_before_replace_folders_of_the_layers(spark, scratch_dir, monkeypatch):
+    root = tables("sf0.001")
+    landing = spark.read.parquet(f"{root}/landing.parquet")
+    roots = {f"{x}_root": f"{scratch_dir}/{x}" for x in ("raw", "curated", "deadletter", "outcomes")}
+    layers, write, replaced = {roots["raw_root"], roots["curated_root"]}, ingest_job._write, []
+
+    def noted(rows, path, partitions):
+        replaced.append(path)
+        if path == roots["deadletter_root"] and len(replaced) > lost_after:
+            raise RuntimeError("lost")
+        write(rows, path, partitions)
+
+    monkeypatch.setattr(ingest_job, "_write", noted)
+    lost_after = 99
+    ingest_job.run_ingest(spark, landing.where("seq % 3 = 0"), registry(spark, root), **roots)
+    lost_after = 0
+    with pytest.raises(RuntimeError):
+        ingest_job.run_ingest(spark, landing.where("seq % 3 < 2"), registry(spark, root), **roots)
+    assert layers.isdisjoint(replaced)
+    lost_after = 99
+    ingest_job.run_ingest(spark, landing.where("seq % 3 < 2"), registry(spark, root), **roots)
+    assert layers <= set(replaced)
+    seqs = [r["seq"] for r in spark.read.parquet(roots["raw_root"]).select("seq").collect()]
+    accepted = spark.read.parquet(roots["outcomes_root"]).where("status_code = 200")
+    assert sorted(seqs) == sorted(r["seq"] for r in accepted.collect())
